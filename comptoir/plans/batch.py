@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.plans import reports
@@ -22,14 +22,13 @@ from comptoir.tables import RetailTables
 PREVIEW_ROWS = 10
 
 
-def report_plans(tables: RetailTables,
-                 clean_sales_observation: Observation | None = None) -> dict[str, DataFrame]:
+def report_plans(tables: RetailTables) -> dict[str, DataFrame]:
     """The twelve reports over one set of inputs, keyed by report name."""
     t = tables
     builders: dict[str, Callable[[], DataFrame]] = {
         "taxed_sales": lambda: reports.taxed_sales(t.purchases),
         "product_sales_search": lambda: reports.product_sales_search(t.purchases, t.products),
-        "clean_sales": lambda: reports.clean_sales(t.purchase_feed, observation=clean_sales_observation),
+        "clean_sales": lambda: reports.clean_sales(t.purchase_feed),
         "customer_segments": lambda: reports.customer_segments(t.purchases, t.shoppers),
         "movement_ledger": lambda: reports.movement_ledger(t.purchases, t.shoppers, t.refunds),
         "buyer_profiles": lambda: reports.buyer_profiles(t.purchases, t.refunds),
@@ -58,14 +57,13 @@ def run_report_batch(spark: SparkSession, tables: RetailTables, output_dir: str)
     ``<output_dir>/row_counts`` and ``<output_dir>/clean_sales_fixes`` (the
     number of amounts the cleaning step had to fill).
     """
-    observation = Observation("clean_sales")
-    for name, report in report_plans(tables, observation).items():
+    for name, report in report_plans(tables).items():
         report.write.mode("errorifexists").parquet(f"{output_dir}/reports/{name}")
         # limit() over the sorted plan keeps the report's order (top-N per task, then merge)
         report.limit(PREVIEW_ROWS).write.mode("errorifexists").parquet(f"{output_dir}/previews/{name}")
-    fixes = observation.get.get("fixed_amounts", 0)
-    spark.createDataFrame([(int(fixes),)], "fixed_amounts bigint").write.parquet(
-        f"{output_dir}/clean_sales_fixes")
+    # counted from the written report: one boolean column of one table
+    cleaned = spark.read.parquet(f"{output_dir}/reports/clean_sales")
+    reports.fixed_amount_count(cleaned).write.parquet(f"{output_dir}/clean_sales_fixes")
     table_row_counts(tables).write.mode("errorifexists").parquet(f"{output_dir}/row_counts")
     return spark.read.parquet(f"{output_dir}/row_counts")
 

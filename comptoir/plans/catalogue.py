@@ -141,3 +141,23 @@ UNION ALL
 SELECT sale_id, NULL, NULL, shopper_id, product_id, NULL, NULL, NULL, NULL, NULL,
        refund_id, refund_date, refund_amount, reason FROM refunds
 """
+
+
+# --- refund_reason_tokens ----------------------------------------------------
+
+def refund_reason_tokens(refunds: DataFrame, delimiter: str = " ") -> DataFrame:
+    """Every piece of each refund reason cut at single spaces, with its
+    0-based position; empty pieces are kept and null reasons give no row."""
+    return refunds.select("refund_id", F.posexplode(split_keep_empty(F.col("reason"), delimiter))
+                          .alias("pos", "token"))
+
+
+def refund_reason_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refund_reason_tokens(read_table(spark, data_dir, "refunds"))
+
+
+REFUND_REASON_TOKENS_SQL = """
+SELECT refund_id, CAST(i - 1 AS INTEGER) AS pos, (string_split(reason, ' '))[i] AS token
+FROM refunds, range(1, len(string_split(reason, ' ')) + 1) AS r(i)
+WHERE reason IS NOT NULL
+"""

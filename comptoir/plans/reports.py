@@ -102,7 +102,9 @@ def clean_sales(feed: DataFrame, fill_value: int = 0,
     (a real 0 is not flagged); such amounts become ``fill_value``. No line is
     dropped. When ``observation`` is given, the number of fixed rows is
     reported through it (key ``fixed_amounts``) as soon as the result is
-    computed, without a second pass over the data.
+    computed, without a second pass over the data. (In Spark 4.1 a session
+    that has used an ``Observation`` can no longer serialise Spark ML model
+    transforms, so the jobs below count from the written result instead.)
     """
     typed = read_feed_lenient(feed)
     result = typed.select("sale_id", "sale_date",
@@ -113,9 +115,13 @@ def clean_sales(feed: DataFrame, fill_value: int = 0,
     return result
 
 
+def fixed_amount_count(cleaned: DataFrame) -> DataFrame:
+    """One row, ``fixed_amounts``: how many amounts were missing or unparseable."""
+    return cleaned.agg(F.count_if(F.col("was_fixed")).alias("fixed_amounts"))
+
+
 def clean_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sales(read_table(spark, data_dir, "purchase_feed"),
-                       observation=Observation("clean_sales"))
+    return clean_sales(read_table(spark, data_dir, "purchase_feed"))
 
 
 # --- customer_segments -------------------------------------------------------

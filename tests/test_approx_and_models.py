@@ -56,7 +56,33 @@ def test_kmeans_recovers_separated_groups(spark):
 
 def test_refund_model_beats_chance_on_held_out_sales(spark, sf001):
     tables = [read_table(spark, sf001, n) for n in ("purchases", "refunds", "products", "shoppers")]
-    scores, auc = models.refund_propensity(*tables)
+    scores = models.refund_propensity(*tables)
+    auc = models.held_out_auc(scores)
     assert scores.count() == tables[0].select("sale_id").distinct().count()
     assert scores.where("refund_probability < 0 or refund_probability > 1").count() == 0
     assert 0.0 <= auc <= 1.0
+
+
+def test_refund_model_learns_a_planted_signal(spark):
+    # invented sales: expensive sales of one category are mostly refunded
+    rng = random.Random(11)
+    sales, refunds = [], []
+    for i in range(3000):
+        category = rng.choice(["A", "B"])
+        amount = rng.choice([1_000, 900_000])
+        sale_id = f"V{i:06d}"
+        sales.append((sale_id, "2024-03-01", f"CLI{i % 50:03d}", f"P{category}", "Nord", 1, amount,
+                      "livree", "2024-03-02 00:00:00"))
+        risky = category == "A" and amount > 100_000
+        if rng.random() < (0.8 if risky else 0.05):
+            refunds.append((f"R{i:06d}", sale_id))
+    purchases = spark.createDataFrame(sales, "sale_id string, d string, shopper_id string, product_id string, "
+                                             "region string, quantity int, amount long, status string, l string") \
+        .selectExpr("sale_id", "to_date(d) sale_date", "substr(d, 1, 7) month", "shopper_id", "product_id",
+                    "region", "quantity", "amount", "status", "cast(l as timestamp) loaded_at")
+    refunds_df = spark.createDataFrame(refunds, "refund_id string, sale_id string")
+    products = spark.createDataFrame([("PA", "A"), ("PB", "B")], "product_id string, category string")
+    shoppers = spark.createDataFrame([(f"CLI{i:03d}", i % 2 == 0) for i in range(50)],
+                                     "shopper_id string, is_premium boolean")
+    scores = models.refund_propensity(purchases, refunds_df, products, shoppers)
+    assert models.held_out_auc(scores) > 0.85
