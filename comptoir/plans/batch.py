@@ -21,6 +21,26 @@ from comptoir.tables import RetailTables
 
 PREVIEW_ROWS = 10
 
+def report_order() -> dict[str, list]:
+    """Each report's stated row order, re-applied to the written report to cut
+    its preview (a top-N scan of the written table, not a second run of the plan)."""
+    return {
+        "taxed_sales": [F.col("amount_with_tax").desc_nulls_last()],
+        "product_sales_search": [F.col("category").asc(), F.col("amount").desc()],
+        "clean_sales": [],
+        "customer_segments": [F.col("total_amount").desc_nulls_last()],
+        "movement_ledger": [F.col("shopper_id").asc(), F.col("movement_date").asc()],
+        "buyer_profiles": [F.col("profile").asc(), F.col("shopper_id").asc()],
+        "category_status_pivot": [F.col("category").asc()],
+        "return_reason_keywords": [],
+        "category_metrics_long": [F.col("category").asc(), F.col("metric").desc()],
+        "product_top_sales": [F.col("product_id").asc(), F.col("rank").asc()],
+        "daily_revenue_trend": [F.col("sale_date").asc()],
+        "customer_purchase_history": [F.col("shopper_id").asc(), F.col("sale_date").asc_nulls_first(),
+                                      F.col("sale_id").asc(), F.col("amount").asc_nulls_first(),
+                                      F.col("running_spend").asc_nulls_first()],
+    }
+
 
 def report_plans(tables: RetailTables) -> dict[str, DataFrame]:
     """The twelve reports over one set of inputs, keyed by report name."""
@@ -57,10 +77,14 @@ def run_report_batch(spark: SparkSession, tables: RetailTables, output_dir: str)
     ``<output_dir>/row_counts`` and ``<output_dir>/clean_sales_fixes`` (the
     number of amounts the cleaning step had to fill).
     """
+    orders = report_order()
     for name, report in report_plans(tables).items():
-        report.write.mode("errorifexists").parquet(f"{output_dir}/reports/{name}")
-        # limit() over the sorted plan keeps the report's order (top-N per task, then merge)
-        report.limit(PREVIEW_ROWS).write.mode("errorifexists").parquet(f"{output_dir}/previews/{name}")
+        path = f"{output_dir}/reports/{name}"
+        report.write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path)
+        preview = written.orderBy(*orders[name]) if orders[name] else written
+        preview.limit(PREVIEW_ROWS).coalesce(1).write.mode("errorifexists").parquet(
+            f"{output_dir}/previews/{name}")
     # counted from the written report: one boolean column of one table
     cleaned = spark.read.parquet(f"{output_dir}/reports/clean_sales")
     reports.fixed_amount_count(cleaned).write.parquet(f"{output_dir}/clean_sales_fixes")
