@@ -244,3 +244,43 @@ def table_columns() -> dict[str, list[str]]:
 
 
 NULL_AUDIT_SQL = null_audit_sql(table_columns())
+
+
+# --- status_variants ---------------------------------------------------------
+
+# The three status values the shop's systems write.
+CANONICAL_STATUSES = ("livree", "annulee", "en_cours")
+
+
+def canonical_status(status) -> F.Column:
+    """Status folded to its canonical spelling: trimmed, lower case, accents
+    on e removed, inner spaces as underscores; null when it folds to none of
+    the canonical values."""
+    folded = F.regexp_replace(F.translate(F.lower(F.trim(status)), "éèêë", "eeee"), " +", "_")
+    return F.when(folded.isin(*CANONICAL_STATUSES), folded)
+
+
+def status_variants(purchases: DataFrame) -> DataFrame:
+    """Every status spelling found in the sales, how often it occurs and the
+    canonical status it stands for; ``is_canonical`` marks exact spellings.
+
+    Shows how much delivered or cancelled business the exact-text reports
+    leave out because of case, spacing or accent variants.
+    """
+    return (purchases.groupBy("status").agg(F.count(F.lit(1)).alias("rows"),
+                                            F.sum("amount").alias("amount"))
+            .select("status", canonical_status(F.col("status")).alias("canonical_status"),
+                    F.col("status").isin(*CANONICAL_STATUSES).alias("is_canonical"), "rows", "amount"))
+
+
+def status_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_variants(read_table(spark, data_dir, "purchases"))
+
+
+STATUS_VARIANTS_SQL = """
+WITH g AS (SELECT status, count(*) AS rows, CAST(sum(amount) AS BIGINT) AS amount FROM purchases GROUP BY status),
+f AS (SELECT *, regexp_replace(translate(lower(trim(status, ' ')), 'éèêë', 'eeee'), ' +', '_', 'g') AS folded FROM g)
+SELECT status, CASE WHEN folded IN ('livree', 'annulee', 'en_cours') THEN folded END AS canonical_status,
+       status IN ('livree', 'annulee', 'en_cours') AS is_canonical, rows, amount
+FROM f
+"""

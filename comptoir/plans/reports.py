@@ -1,7 +1,7 @@
 """The twelve core retail reports.
 
-Each report is a lazy DataFrame plan over the input tables; constants of the
-original reports are keyword parameters. Statuses are compared as exact text:
+Each report is a lazy DataFrame plan over the input tables; thresholds,
+labels and rates are keyword parameters with the shop's defaults. Statuses are compared as exact text:
 only ``'livree'`` is delivered, variants such as ``'Livree'`` or ``'livree '``
 are not. Unless a report says otherwise, every status counts and repeated
 rows count each time.

@@ -70,5 +70,5 @@ def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_sales_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Sales files with inferred types, as the original loaders read them."""
+    """Sales files with header and inferred column types."""
     return read_csv_inferred(spark, paths)
