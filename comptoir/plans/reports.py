@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import truncated_mean, with_rate
 from comptoir.functions.text import first_word
-from comptoir.operators.joins import bounded_broadcast, label_existence
+from comptoir.operators.joins import bounded_broadcast, label_existence, skew_aware_join
 from comptoir.operators.ranking import labels_by_rank, top_k_with_ties
 from comptoir.operators.sequence import running_sum
 from comptoir.sources.feed import read_feed_lenient
@@ -173,12 +173,13 @@ def movement_ledger(purchases: DataFrame, shoppers: DataFrame, refunds: DataFram
     """Signed ledger: delivered sales (with the buyer's name) and negated refunds.
 
     Sales keep every match in the register, or one row with a null name when
-    the shopper is unknown. Refund rows carry no name. Ordered by shopper,
-    then date.
+    the shopper is unknown; sales of very active shoppers meet a broadcast
+    copy of their register rows instead of piling into one join partition.
+    Refund rows carry no name. Ordered by shopper, then date.
     """
-    sales = (purchases.where(F.col("status") == status)
-             .select("shopper_id", F.col("sale_date").alias("movement_date"), "amount")
-             .join(shoppers.select("shopper_id", "shopper_name"), "shopper_id", "left")
+    delivered = (purchases.where(F.col("status") == status)
+                 .select("shopper_id", F.col("sale_date").alias("movement_date"), "amount"))
+    sales = (skew_aware_join(delivered, shoppers.select("shopper_id", "shopper_name"), "shopper_id", "left")
              .select("shopper_id", "shopper_name", "movement_date", "amount",
                      F.lit(sale_label).alias("movement_type")))
     returns = refunds.select("shopper_id", F.lit(None).cast("string").alias("shopper_name"),

@@ -175,3 +175,18 @@ def test_like_pattern_has_no_escape(spark):
                                      "product_id string, product_name string, category string")
     assert [r.product_id for r in catalogue.product_name_like(products, "Pro\\_").collect()] == ["1"]
     assert [r.product_id for r in catalogue.product_name_like(products, "%Pro%").collect()] == ["1", "2"]
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from comptoir.operators.joins import hot_keys, skew_aware_join
+    # invented facts: one key with most rows, a null key, a key missing from the dimension
+    facts = spark.createDataFrame([("HOT", i) for i in range(500)] + [("A", 1), ("B", 2), (None, 3), ("X", 4)],
+                                  "k string, v int").repartition(5)
+    dim = spark.createDataFrame([("HOT", "h1"), ("HOT", "h2"), ("A", "a"), ("B", "b"), (None, "n")],
+                                "k string, name string")
+    assert hot_keys(facts, "k", 0.01) == ["HOT"]
+    for how in ("left", "inner"):
+        got = skew_aware_join(facts, dim, "k", how)
+        plain = facts.join(dim, "k", how)
+        assert got.count() == plain.count()
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
