@@ -33,32 +33,39 @@ def label_existence(left: DataFrame, right_keys: DataFrame, key: str, flag: str)
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def hot_keys(facts: DataFrame, key: str, min_share: float) -> list:
-    """Non-null values of ``key`` carrying at least ``min_share`` of the rows.
+def hot_keys(facts: DataFrame, key: str, min_share: float = 0.01,
+             min_rows: int = 1_000_000) -> list:
+    """Non-null values of ``key`` carrying at least ``min_share`` of the rows
+    and at least ``min_rows`` rows.
 
-    One counting aggregation (combined before the shuffle). At most
-    ``1 / min_share`` values can qualify, so the list brought to the driver
-    is bounded whatever the data size.
+    Below ``min_rows`` a key's rows fit comfortably in one task, so a table
+    smaller than that has no hot key and costs only a count. Otherwise one
+    counting aggregation (combined before the shuffle) finds them; at most
+    ``1 / min_share`` values can qualify, so the list brought to the driver is
+    bounded whatever the data size.
     """
     total = facts.count()
-    threshold = max(1, int(total * min_share))
+    threshold = max(min_rows, int(total * min_share), 1)
+    if total < threshold:
+        return []
     counted = (facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") >= threshold))
     return [row[0] for row in counted.select(key).limit(int(1 / min_share) + 1).collect()]
 
 
 def skew_aware_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left",
-                    min_share: float = 0.01, max_hot_rows: int = 1_000_000) -> DataFrame:
+                    min_share: float = 0.01, min_rows: int = 1_000_000,
+                    max_hot_rows: int = 1_000_000) -> DataFrame:
     """Join a large fact table to a large dimension when a few keys are hot.
 
-    Facts whose key is hot (at least ``min_share`` of all rows, e.g. a
-    counter account) join a broadcast copy of just the hot keys' dimension
-    rows -- checked against ``max_hot_rows`` first -- so they never gather in
-    one shuffle partition; all other facts take the ordinary shuffle join.
-    The two parts are disjoint and together hold every fact row, so the
-    result equals the plain join. ``how`` is ``inner`` or ``left``.
+    Facts whose key is hot (see :func:`hot_keys`; e.g. a counter account)
+    join a broadcast copy of just the hot keys' dimension rows -- checked
+    against ``max_hot_rows`` first -- so they never gather in one shuffle
+    partition; all other facts take the ordinary shuffle join. The two parts
+    are disjoint and together hold every fact row, so the result equals the
+    plain join. ``how`` is ``inner`` or ``left``.
     """
-    keys = hot_keys(facts, key, min_share)
+    keys = hot_keys(facts, key, min_share, min_rows)
     if not keys:
         return facts.join(dimension, key, how)
     is_hot = F.coalesce(F.col(key).isin(*keys), F.lit(False))

@@ -169,7 +169,7 @@ ORDER BY total_amount DESC NULLS LAST
 
 def movement_ledger(purchases: DataFrame, shoppers: DataFrame, refunds: DataFrame,
                     status: str = DELIVERED, sale_label: str = "VENTE",
-                    refund_label: str = "RETOUR") -> DataFrame:
+                    refund_label: str = "RETOUR", hot_shopper_rows: int = 1_000_000) -> DataFrame:
     """Signed ledger: delivered sales (with the buyer's name) and negated refunds.
 
     Sales keep every match in the register, or one row with a null name when
@@ -179,7 +179,8 @@ def movement_ledger(purchases: DataFrame, shoppers: DataFrame, refunds: DataFram
     """
     delivered = (purchases.where(F.col("status") == status)
                  .select("shopper_id", F.col("sale_date").alias("movement_date"), "amount"))
-    sales = (skew_aware_join(delivered, shoppers.select("shopper_id", "shopper_name"), "shopper_id", "left")
+    register = shoppers.select("shopper_id", "shopper_name")
+    sales = (skew_aware_join(delivered, register, "shopper_id", "left", min_rows=hot_shopper_rows)
              .select("shopper_id", "shopper_name", "movement_date", "amount",
                      F.lit(sale_label).alias("movement_type")))
     returns = refunds.select("shopper_id", F.lit(None).cast("string").alias("shopper_name"),

@@ -184,9 +184,22 @@ def test_skew_aware_join_equals_plain_join(spark):
                                   "k string, v int").repartition(5)
     dim = spark.createDataFrame([("HOT", "h1"), ("HOT", "h2"), ("A", "a"), ("B", "b"), (None, "n")],
                                 "k string, name string")
-    assert hot_keys(facts, "k", 0.01) == ["HOT"]
+    assert hot_keys(facts, "k", 0.01, min_rows=100) == ["HOT"]
+    assert hot_keys(facts, "k", 0.01) == []
     for how in ("left", "inner"):
-        got = skew_aware_join(facts, dim, "k", how)
+        got = skew_aware_join(facts, dim, "k", how, min_rows=100)
         plain = facts.join(dim, "k", how)
         assert got.count() == plain.count()
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_ledger_and_enriched_sales_same_with_hot_split(spark, sf001):
+    from comptoir.plans import shoppers as shopper_jobs
+    from comptoir.tables import read_table
+    p, s, r, pr = (read_table(spark, sf001, n) for n in ("purchases", "shoppers", "refunds", "products"))
+    split = reports.movement_ledger(p, s, r, hot_shopper_rows=100)
+    plain = reports.movement_ledger(p, s, r)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    split = shopper_jobs.enriched_sales(p, s, pr, hot_shopper_rows=100)
+    plain = shopper_jobs.enriched_sales(p, s, pr)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
