@@ -1,10 +1,13 @@
 """Running totals and next-row lookups inside large ordered groups.
 
 A plain ``Window.partitionBy(shopper)`` sorts and scans each shopper's whole
-history in one task. A counter account or a reseller can own a large share of
-all sales, and that single task would then hold it. These operators split each
-group's order into *steps* (a coarse, leading order key such as the sale day)
-and work in two levels:
+history in one task. That is the fastest plan while every group is modest,
+and the operators use it for all ordinary groups. But a counter account or a
+reseller can own a large share of all sales, and a single task would then
+hold it. Groups with at least ``hot_group_rows`` rows (found by one counting
+aggregation, see :func:`comptoir.operators.joins.hot_keys`) are therefore
+split off and handled by *steps* (a coarse, leading order key such as the
+sale day), in two levels:
 
 1. aggregate every (group, step) -- partial aggregation runs before the
    shuffle, so the step table has one row per group and step whatever the
@@ -28,7 +31,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import hot_keys
+
 _STEP = "_step"
+HOT_GROUP_ROWS = 1_000_000
+_HOT_SHARE = 0.001
 
 
 def _step_key(group: str, step: str) -> Column:
@@ -49,8 +56,8 @@ def _null_aware_add(before: Column, local: Column) -> Column:
         F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0)))
 
 
-def running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], value: str,
-                out: str, last_flag: str | None = None) -> DataFrame:
+def _stepped_running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], value: str,
+                         out: str, last_flag: str | None = None) -> DataFrame:
     """Running sum of ``value`` per ``group`` in (step, *tiebreak) order, row frame.
 
     Nulls in ``value`` are skipped; the sum is null until the first non-null
@@ -73,8 +80,8 @@ def running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], v
     return rows.drop(_STEP, "_before", "_local", "_last_step")
 
 
-def running_sum_through_step(df: DataFrame, group: str, step: str, value: str,
-                             out: str) -> DataFrame:
+def _stepped_running_sum_through_step(df: DataFrame, group: str, step: str, value: str,
+                                      out: str) -> DataFrame:
     """Per row, the sum of ``value`` over its group's rows with step <= its step.
 
     A range frame on the step: rows sharing a step share one total, and null
@@ -88,8 +95,8 @@ def running_sum_through_step(df: DataFrame, group: str, step: str, value: str,
     return df.withColumn(_STEP, _step_key(group, step)).join(steps, _STEP).drop(_STEP)
 
 
-def next_row(df: DataFrame, group: str, step: str, tiebreak: Sequence[str],
-             carry: Sequence[str], prefix: str = "next_") -> DataFrame:
+def _stepped_next_row(df: DataFrame, group: str, step: str, tiebreak: Sequence[str],
+                      carry: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Attach the ``carry`` columns of the following row of the same group.
 
     The order is (step, *tiebreak); the last row of a group gets nulls. Each
@@ -110,3 +117,73 @@ def next_row(df: DataFrame, group: str, step: str, tiebreak: Sequence[str],
     for c in carry:
         rows = rows.withColumn(prefix + c, F.col(f"_next.{c}"))
     return rows.drop(_STEP, "_next_step", "_next")
+
+
+# --- public operators: plain window for ordinary groups, steps for hot ones ---
+
+def _split_hot(df: DataFrame, group: str, hot_group_rows: int):
+    """``(ordinary rows, hot rows)``; hot rows is None when no group is hot."""
+    hot = hot_keys(df, group, min_share=_HOT_SHARE, min_rows=hot_group_rows)
+    if not hot:
+        return df, None
+    is_hot = F.coalesce(F.col(group).isin(*hot), F.lit(False))
+    return df.where(~is_hot), df.where(is_hot)
+
+
+def _group_order(group: str, step: str, tiebreak: Sequence[str]):
+    return Window.partitionBy(group).orderBy(F.col(step).asc_nulls_first(),
+                                             *[F.col(c).asc_nulls_first() for c in tiebreak])
+
+
+def running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], value: str,
+                out: str, last_flag: str | None = None,
+                hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Running sum of ``value`` per ``group`` in (step, *tiebreak) order, row frame.
+
+    Nulls in ``value`` are skipped; the sum is null until the first non-null
+    value. With ``last_flag``, also mark the group's last row in that order.
+    """
+    ordinary, hot = _split_hot(df, group, hot_group_rows)
+    order = _group_order(group, step, tiebreak)
+    plain = ordinary.withColumn(out, F.sum(value).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if last_flag:
+        plain = plain.withColumn(last_flag, F.lead(F.lit(1)).over(order).isNull())
+    if hot is None:
+        return plain
+    return plain.unionByName(_stepped_running_sum(hot, group, step, tiebreak, value, out, last_flag))
+
+
+def running_sum_through_step(df: DataFrame, group: str, step: str, value: str, out: str,
+                             hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Per row, the sum of ``value`` over its group's rows with step <= its step.
+
+    A range frame on the step: rows sharing a step share one total, and null
+    steps count as earlier than every step. Null until a non-null value.
+    """
+    ordinary, hot = _split_hot(df, group, hot_group_rows)
+    by_step = (Window.partitionBy(group).orderBy(F.col(step).asc_nulls_first())
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    plain = ordinary.withColumn(out, F.sum(value).over(by_step))
+    if hot is None:
+        return plain
+    return plain.unionByName(_stepped_running_sum_through_step(hot, group, step, value, out))
+
+
+def next_row(df: DataFrame, group: str, step: str, tiebreak: Sequence[str],
+             carry: Sequence[str], prefix: str = "next_",
+             hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Attach the ``carry`` columns of the following row of the same group.
+
+    The order is (step, *tiebreak); the last row of a group gets nulls. Each
+    carried column ``c`` comes out as ``prefix + c``.
+    """
+    ordinary, hot = _split_hot(df, group, hot_group_rows)
+    following = F.lead(F.struct(*[F.col(c) for c in carry])).over(_group_order(group, step, tiebreak))
+    plain = ordinary.withColumn("_next", following)
+    for c in carry:
+        plain = plain.withColumn(prefix + c, F.col(f"_next.{c}"))
+    plain = plain.drop("_next")
+    if hot is None:
+        return plain
+    return plain.unionByName(_stepped_next_row(hot, group, step, tiebreak, carry, prefix))

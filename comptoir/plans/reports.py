@@ -413,17 +413,17 @@ FROM t ORDER BY sale_date
 PURCHASE_ORDER = ("sale_id", "loaded_at", "amount")
 
 
-def customer_purchase_history(purchases: DataFrame) -> DataFrame:
+def customer_purchase_history(purchases: DataFrame, hot_shopper_rows: int = 1_000_000) -> DataFrame:
     """Each shopper's sales in time order with running spend and a last-sale flag.
 
     Order within a shopper: sale_date (nulls first), sale_id, loaded_at,
-    amount (nulls first). Computed by day steps (see
-    :mod:`comptoir.operators.sequence`) so no single task has to hold a very
-    active shopper's whole history.
+    amount (nulls first). Shoppers with at least ``hot_shopper_rows`` sales
+    are computed by day steps (see :mod:`comptoir.operators.sequence`) so no
+    single task has to hold a very active shopper's whole history.
     """
     rows = purchases.select("shopper_id", "sale_id", "sale_date", "amount", "loaded_at")
     result = running_sum(rows, "shopper_id", "sale_date", PURCHASE_ORDER, "amount",
-                         "running_spend", last_flag="is_last_sale")
+                         "running_spend", last_flag="is_last_sale", hot_group_rows=hot_shopper_rows)
     return (result.orderBy(F.col("shopper_id").asc(), F.col("sale_date").asc_nulls_first(),
                            "sale_id", "loaded_at", F.col("amount").asc_nulls_first())
             .select("shopper_id", "sale_id", "sale_date", "amount", "running_spend", "is_last_sale"))

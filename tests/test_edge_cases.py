@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import truncated_mean, with_rate
@@ -97,7 +98,8 @@ def _python_order(rows):
     return {g: sorted(rs, key=key) for g, rs in groups.items()}
 
 
-def test_running_sum_and_next_row_match_a_python_scan(spark):
+@pytest.mark.parametrize("hot_rows", [100, 1_000_000])
+def test_running_sum_and_next_row_match_a_python_scan(spark, hot_rows):
     df = _hot_group(spark)
     by_group = _python_order(df.collect())
     expected_sum, expected_next = {}, {}
@@ -110,15 +112,19 @@ def test_running_sum_and_next_row_match_a_python_scan(spark):
             nxt = rs[i + 1] if i + 1 < len(rs) else None
             expected_next[r.sale_id] = (nxt.sale_id if nxt else None, nxt.sale_date if nxt else None)
     order = ["sale_id", "loaded_at", "amount"]
-    got = running_sum(df, "shopper_id", "sale_date", order, "amount", "run", last_flag="last").collect()
+    got = running_sum(df, "shopper_id", "sale_date", order, "amount", "run", last_flag="last",
+                      hot_group_rows=hot_rows).collect()
     assert {r.sale_id: (r.run, r.last) for r in got} == expected_sum
-    got = next_row(df, "shopper_id", "sale_date", order, ["sale_id", "sale_date"]).collect()
+    got = next_row(df, "shopper_id", "sale_date", order, ["sale_id", "sale_date"],
+                   hot_group_rows=hot_rows).collect()
     assert {r.sale_id: (r.next_sale_id, r.next_sale_date) for r in got} == expected_next
 
 
-def test_range_running_sum_shares_one_total_per_day(spark):
+@pytest.mark.parametrize("hot_rows", [100, 1_000_000])
+def test_range_running_sum_shares_one_total_per_day(spark, hot_rows):
     df = _hot_group(spark)
-    got = {r.sale_id: r.run for r in running_sum_through_step(df, "shopper_id", "sale_date", "amount", "run").collect()}
+    got = {r.sale_id: r.run for r in running_sum_through_step(
+        df, "shopper_id", "sale_date", "amount", "run", hot_group_rows=hot_rows).collect()}
     rows = df.collect()
     for r in rows:
         same_or_before = [x.amount for x in rows if x.shopper_id == r.shopper_id and x.amount is not None
@@ -203,3 +209,13 @@ def test_ledger_and_enriched_sales_same_with_hot_split(spark, sf001):
     split = shopper_jobs.enriched_sales(p, s, pr, hot_shopper_rows=100)
     plain = shopper_jobs.enriched_sales(p, s, pr)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_shopper_sequences_same_with_hot_split(spark, sf001):
+    from comptoir.plans import shoppers as shopper_jobs
+    from comptoir.tables import read_table
+    p = read_table(spark, sf001, "purchases")
+    for build in (reports.customer_purchase_history, shopper_jobs.next_purchase_gap,
+                  shopper_jobs.shopper_spend_running_range):
+        split, plain = build(p, hot_shopper_rows=100), build(p)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0, build.__name__

@@ -54,10 +54,12 @@ def test_product_catalogue_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-def test_row_level_windows_never_cluster_by_shopper_alone(spark, sf001):
-    for job in (reports.customer_purchase_history_job, shoppers.next_purchase_gap_job):
-        text = plan_text(job(spark, sf001))
-        row_windows = [line for line in text.splitlines() if "windowspecdefinition(_step" in line]
-        assert row_windows, job.__name__
-        assert "windowspecdefinition(shopper_id#" not in " ".join(
-            line for line in text.splitlines() if "sale_id" in line and "windowspecdefinition" in line)
+def test_hot_shoppers_are_windowed_by_day_steps(spark, sf001):
+    from comptoir.tables import read_table
+    purchases = read_table(spark, sf001, "purchases")
+    # at sf0.01 the counter account has a few hundred sales: hot at a 100-row threshold
+    for build in (reports.customer_purchase_history, shoppers.next_purchase_gap):
+        text = plan_text(build(purchases, hot_shopper_rows=100))
+        assert "windowspecdefinition(_step" in text, build.__name__
+        text = plan_text(build(purchases))
+        assert "windowspecdefinition(_step" not in text, build.__name__
