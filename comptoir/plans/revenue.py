@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import ratio, sum_or_zero
-from comptoir.functions.text import clean_list_items
+from comptoir.functions.text import clean_list_items, first_word
 from comptoir.operators.joins import bounded_broadcast
 from comptoir.operators.ranking import top_k_with_ties
-from comptoir.plans.reports import DELIVERED, daily_revenue_trend, return_reason_keywords
+from comptoir.plans.reports import DELIVERED, daily_revenue_trend
 from comptoir.tables import PRODUCTS_BROADCAST_MAX_ROWS, read_table
 
 
@@ -313,10 +313,20 @@ SELECT region, shopper_id, CAST(spend AS BIGINT) AS spend, CAST(rnk AS INTEGER)
 
 # --- refund_keyword_summary --------------------------------------------------
 
-def refund_keyword_summary(purchases: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Refund/sale pairs and refunded-sale value per first word of the reason."""
-    return (return_reason_keywords(purchases, refunds).groupBy("first_word")
-            .agg(F.count(F.lit(1)).alias("pairs"), F.sum("amount").alias("sale_amount")))
+def refund_keyword_summary(purchases: DataFrame, refunds: DataFrame, delimiter: str = " ") -> DataFrame:
+    """Refund/sale pairs and refunded-sale value per first word of the reason.
+
+    Counts the same pairs as :func:`return_reason_keywords` (each refund
+    with every stored row of its sale) without building them: sales are
+    first reduced to one row per sale id (row count and amount sum), so a
+    sale stored many times adds one row to the join, not one per copy.
+    """
+    per_sale = (purchases.groupBy("sale_id")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_amount")))
+    reasons = (refunds.where(F.col("reason").isNotNull())
+               .select("sale_id", first_word(F.col("reason"), delimiter).alias("first_word")))
+    return (reasons.join(per_sale, "sale_id").groupBy("first_word")
+            .agg(F.sum("_rows").alias("pairs"), F.sum("_amount").alias("sale_amount")))
 
 
 def refund_keyword_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
