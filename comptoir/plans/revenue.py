@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.money import ratio, sum_or_zero
+from comptoir.functions.money import ratio
 from comptoir.functions.text import clean_list_items, first_word
 from comptoir.operators.joins import bounded_broadcast
 from comptoir.operators.ranking import top_k_with_ties

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import Observation
-from pyspark.sql.utils import AnalysisException
 
 from comptoir.plans import feed_jobs, reports
 from comptoir.tables import read_table
@@ -114,3 +113,14 @@ def test_resent_detection_is_exact_on_hash_equal_content(spark):
         "batch_id", "file_name", "cast(received_at as timestamp) received_at", "line_no", "line")
     got = [(r.batch_id, r.original_batch_id) for r in feed_jobs.resent_feed_files(feed).collect()]
     assert got == [(3, 1)]
+
+
+def test_fail_fast_write_commits_nothing(spark, sf001, scratch):
+    import os
+    target = os.path.join(scratch, "strict_sales")
+    with pytest.raises(Exception):
+        feed_jobs.csv_fail_fast_job(spark, sf001).write.parquet(target)
+    written = [f for _, _, files in os.walk(target) for f in files if f.endswith(".parquet")] \
+        if os.path.exists(target) else []
+    assert written == []
+    assert not os.path.exists(os.path.join(target, "_SUCCESS"))
