@@ -10,6 +10,7 @@ plan that unions five counting aggregations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,21 +71,34 @@ def table_row_counts(tables: RetailTables) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def run_report_batch(spark: SparkSession, tables: RetailTables, output_dir: str) -> DataFrame:
+def _write_report(spark: SparkSession, name: str, report: DataFrame, order: list,
+                  output_dir: str) -> None:
+    path = f"{output_dir}/reports/{name}"
+    report.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    preview = written.orderBy(*order) if order else written
+    preview.limit(PREVIEW_ROWS).coalesce(1).write.mode("errorifexists").parquet(
+        f"{output_dir}/previews/{name}")
+
+
+def run_report_batch(spark: SparkSession, tables: RetailTables, output_dir: str,
+                     parallel_reports: int = 4) -> DataFrame:
     """Write every report and its preview under ``output_dir``; return the row counts.
 
     Layout: ``<output_dir>/reports/<name>``, ``<output_dir>/previews/<name>``,
     ``<output_dir>/row_counts`` and ``<output_dir>/clean_sales_fixes`` (the
-    number of amounts the cleaning step had to fill).
+    number of amounts the cleaning step had to fill). Up to
+    ``parallel_reports`` reports are submitted at once, so the cluster runs
+    their jobs side by side instead of idling between small stages. A failed
+    report fails the batch.
     """
     orders = report_order()
-    for name, report in report_plans(tables).items():
-        path = f"{output_dir}/reports/{name}"
-        report.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-        preview = written.orderBy(*orders[name]) if orders[name] else written
-        preview.limit(PREVIEW_ROWS).coalesce(1).write.mode("errorifexists").parquet(
-            f"{output_dir}/previews/{name}")
+    plans = report_plans(tables)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        futures = [pool.submit(_write_report, spark, name, report, orders[name], output_dir)
+                   for name, report in plans.items()]
+        for future in futures:
+            future.result()
     # counted from the written report: one boolean column of one table
     cleaned = spark.read.parquet(f"{output_dir}/reports/clean_sales")
     reports.fixed_amount_count(cleaned).write.parquet(f"{output_dir}/clean_sales_fixes")
