@@ -15,7 +15,7 @@ sale day), in two levels:
 2. join the step results back to the rows and finish inside each
    (group, step) partition.
 
-The rows are only ever clustered by (group, step). Group and step are packed
+Hot rows are only ever clustered by (group, step). Group and step are packed
 into one struct key, which never is null and compares nulls as equal, so a
 null group or a null step is a value of its own, the join is a plain
 equi-join, and the join's hash partitioning is reused by the in-step window.
