@@ -52,15 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     warehouse, which is shared storage on a cluster, and register it as the
     checkpoint folder.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not context.getCheckpointDir():
+            # set at runtime only: make DataFrame.checkpoint() use it too
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{warehouse}/_comptoir_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
+    context.setCheckpointDir(fallback)
     return fallback
 
 

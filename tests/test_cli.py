@@ -17,3 +17,12 @@ def test_main_writes_output(spark, sf0001, scratch):
     out = f"{scratch}/segments"
     assert main(["customer_segments", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == reports.customer_segments_job(spark, sf0001).count()
+
+
+def test_shared_dir_follows_the_session(spark):
+    from comptoir.session import new_run_dir, shared_dir
+    base = shared_dir(spark)
+    assert base and spark.sparkContext.getCheckpointDir()
+    run = new_run_dir(spark, "job")
+    assert run.startswith(f"{base}/comptoir/job/")
+    assert new_run_dir(spark, "job") != run
