@@ -124,3 +124,25 @@ def test_fail_fast_write_commits_nothing(spark, sf001, scratch):
         if os.path.exists(target) else []
     assert written == []
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
+
+
+def test_feed_reconciliation_matches_python(spark, sf001):
+    import duckdb
+    stored = {r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT sale_id FROM read_parquet('{sf001}/purchases.parquet')").fetchall()}
+    stats = {}
+    for batch_id, _, _, _, line in ref.data_rows(sf001):
+        sale_id = ref.strict(line)[0]["sale_id"]
+        if sale_id is None:
+            continue
+        s = stats.setdefault(batch_id, [0, 0, set()])
+        s[0] += 1
+        if sale_id in stored:
+            s[1] += 1
+        else:
+            s[2].add(sale_id)
+    expected = {b: (s[0], s[1], len(s[2])) for b, s in stats.items()}
+    got = {r.batch_id: (r.sale_lines, r.restated_lines, r.new_sale_ids)
+           for r in feed_jobs.feed_reconciliation_job(spark, sf001).collect()}
+    assert got == expected
+    assert any(v[1] > 0 for v in got.values())
