@@ -8,7 +8,9 @@ their sale -- still update their group and none is dropped.
 Each micro-batch emits only the groups it changed (update mode). They are
 appended to a change log, one folder per batch id; writing a batch again
 after a failure overwrites the same folder, so the log holds each batch
-exactly once. The current table is the newest change per key.
+exactly once. The current table is the newest change per key; a periodic
+:func:`compact_changes` folds the log into a snapshot so that reading the
+totals of a long-running stream does not scan its whole history.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 from comptoir.operators.dedup import latest_per_key
 from comptoir.tables import PURCHASES_SCHEMA
@@ -76,8 +79,46 @@ def start_shopper_spend(spark: SparkSession, landing_dir: str, changes_dir: str,
                   changes_dir, checkpoint_dir, available_now, processing_time)
 
 
-def current_totals(spark: SparkSession, changes_dir: str, key: str) -> DataFrame:
-    """The up-to-date totals: for each key, its row from the latest batch."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str) -> tuple[DataFrame | None, int]:
+    try:
+        snapshots = spark.read.parquet(snapshot_dir)
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max(_BATCH)).first()[0]
+    return snapshots.where(F.col(_BATCH) == F.lit(upto)), upto
+
+
+def current_totals(spark: SparkSession, changes_dir: str, key: str,
+                   snapshot_dir: str | None = None) -> DataFrame:
+    """The up-to-date totals: for each key, its row from the latest batch.
+
+    With ``snapshot_dir`` (see :func:`compact_changes`) only the newest
+    snapshot and the changes of later batches are read.
+    """
     changes = spark.read.parquet(changes_dir)
     columns: list[str | Column] = [c for c in changes.columns if c != _BATCH]
+    if snapshot_dir:
+        snapshot, upto = _latest_snapshot(spark, snapshot_dir)
+        if snapshot is not None:
+            changes = changes.where(F.col(_BATCH) > F.lit(upto)).unionByName(snapshot)
     return latest_per_key(changes, key, (_BATCH,)).select(*columns)
+
+
+def compact_changes(spark: SparkSession, changes_dir: str, snapshot_dir: str, key: str) -> int:
+    """Fold the change log up to its newest batch into a snapshot of the totals.
+
+    Writes ``<snapshot_dir>/batch=<n>`` (n = newest batch folded) and returns
+    n. Readers passing ``snapshot_dir`` to :func:`current_totals` then skip
+    every change at or before n, so reading stays proportional to the number
+    of keys plus recent changes, not to the stream's whole history. Writing
+    the same snapshot again (a retried run) overwrites it with equal rows.
+    """
+    changes = spark.read.parquet(changes_dir)
+    upto = changes.agg(F.max(_BATCH)).first()[0]
+    snapshot, before = _latest_snapshot(spark, snapshot_dir)
+    changes = changes.where(F.col(_BATCH) <= F.lit(upto))
+    if snapshot is not None:
+        changes = changes.where(F.col(_BATCH) > F.lit(before)).unionByName(snapshot)
+    folded = latest_per_key(changes, key, (_BATCH,)).drop(_BATCH)
+    folded.write.mode("overwrite").parquet(f"{snapshot_dir}/{_BATCH}={upto}")
+    return upto
