@@ -63,3 +63,41 @@ def test_hot_shoppers_are_windowed_by_day_steps(spark, sf001):
         assert "windowspecdefinition(_step" in text, build.__name__
         text = plan_text(build(purchases))
         assert "windowspecdefinition(_step" not in text, build.__name__
+
+
+WRITING_OR_FITTING = {"retail_report_batch_job", "enriched_sales_job", "refund_consistency_check_job",
+                      "sales_feed_merge_job", "shopper_kmeans_segments_job", "refund_propensity_model_job"}
+
+# windows without a partition key, each over an aggregate bounded by the
+# calendar (one row per day) or by the catalogue (one row per product)
+SINGLE_PARTITION_ALLOWED = {"daily_revenue_trend_job", "rolling_seven_day_revenue_job",
+                            "daily_refund_trend_job", "top_products_by_revenue_job",
+                            "category_revenue_share_job",
+                            # global aggregates: each task sends one partial row
+                            "null_audit_job", "shopper_rfm_job"}
+
+
+def _all_lazy_jobs():
+    import inspect
+    from comptoir.plans import merge, models
+    modules = (reports, revenue, shoppers, quality, catalogue, feed_jobs, merge, models)
+    jobs = []
+    for module in modules:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.endswith("_job") and fn.__module__ == module.__name__ and name not in WRITING_OR_FITTING:
+                jobs.append(fn)
+    return jobs
+
+
+ALL_LAZY = _all_lazy_jobs()
+
+
+@pytest.mark.parametrize("job", ALL_LAZY, ids=[j.__name__ for j in ALL_LAZY])
+def test_every_lazy_job_plan(spark, sf001, job):
+    if job.__name__ == "csv_fail_fast_job":
+        pytest.skip("plan is fine; running it is meant to fail")
+    text = plan_text(job(spark, sf001))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text, bad
+    if "SinglePartition" in text:
+        assert job.__name__ in SINGLE_PARTITION_ALLOWED, job.__name__
