@@ -268,16 +268,20 @@ GROUP BY pr.category ORDER BY pr.category ASC NULLS FIRST
 
 # --- return_reason_keywords --------------------------------------------------
 
-def return_reason_keywords(purchases: DataFrame, refunds: DataFrame, delimiter: str = " ") -> DataFrame:
+def return_reason_keywords(purchases: DataFrame, refunds: DataFrame, delimiter: str = " ",
+                           hot_sale_rows: int = 1_000_000) -> DataFrame:
     """First word of each refund reason, beside the refunded sale's amount.
 
     Both sides are projected to the columns needed before the join on
-    sale_id; a sale stored twice pairs with each of its refunds twice.
+    sale_id; a sale stored twice pairs with each of its refunds twice. A sale
+    id stored at least ``hot_sale_rows`` times joins a broadcast copy of its
+    refunds instead of filling one join partition.
     """
     reasons = (refunds.where(F.col("reason").isNotNull())
                .select("sale_id", first_word(F.col("reason"), delimiter).alias("first_word")))
-    return reasons.join(purchases.select("sale_id", "amount"), "sale_id").select(
-        "sale_id", "first_word", "amount")
+    sales = purchases.select("sale_id", "amount")
+    return (skew_aware_join(sales, reasons, "sale_id", "inner", min_rows=hot_sale_rows)
+            .select("sale_id", "first_word", "amount"))
 
 
 def return_reason_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,3 +219,16 @@ def test_shopper_sequences_same_with_hot_split(spark, sf001):
                   shopper_jobs.shopper_spend_running_range):
         split, plain = build(p, hot_shopper_rows=100), build(p)
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0, build.__name__
+
+
+def test_reason_keywords_same_with_hot_sale_split(spark):
+    # invented: one sale stored many times, refunded twice; others once
+    purchases = sales(spark, [{"sale_id": "HOT", "amount": i} for i in range(200)]
+                      + [{"sale_id": "S1", "amount": 5}, {"sale_id": "S2", "amount": None}])
+    refunds = spark.createDataFrame(
+        [("R1", "HOT", "Colis abîmé"), ("R2", "HOT", " retard"), ("R3", "S1", ""), ("R4", "S2", None),
+         ("R5", "S9", "inconnu")], "refund_id string, sale_id string, reason string")
+    split = reports.return_reason_keywords(purchases, refunds, hot_sale_rows=50)
+    plain = reports.return_reason_keywords(purchases, refunds)
+    assert split.count() == plain.count() == 401
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
