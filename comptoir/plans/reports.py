@@ -23,8 +23,29 @@ from comptoir.operators.sequence import running_sum
 from comptoir.sources.feed import read_feed_lenient
 from comptoir.tables import PRODUCTS_BROADCAST_MAX_ROWS, read_table
 
+# Values the reports read or write, exactly as the shop's systems spell them.
+# Sale statuses: delivered, and the three pivot columns (cancelled, pending, delivered).
 DELIVERED = "livree"
 STATUSES = ("annulee", "en_cours", "livree")
+# Tax rate added to delivered sales.
+TAX_RATE = Decimal("0.18")
+# Product search: categories, inclusive amount band, name pattern, short-category length.
+SEARCH_CATEGORIES = ("Informatique", "Téléphonie", "Stockage")
+SEARCH_AMOUNT_RANGE = (50_000, 500_000)
+SEARCH_NAME_PATTERN = "^[SL]"
+# Customer tiers: (lowest total, label) from the top, then the label for the rest.
+TIERS = ((1_000_000, "GOLD"), (400_000, "SILVER"))
+DEFAULT_TIER = "BRONZE"
+# Ledger movement types: sale, refund.
+MOVEMENT_TYPES = ("VENTE", "RETOUR")
+# Buyer profiles: has a refund, loyal.
+BUYER_PROFILES = ("ACHETEUR+RETOUR", "ACHETEUR_FIDELE")
+# Category metric names: total, mean.
+METRIC_NAMES = ("TOTAL_RECETTES", "MOYENNE_RECETTES")
+# Medals for ranks 1, 2 and 3.
+MEDALS = ("OR", "ARGENT", "BRONZE")
+# Trend directions: up, down, stable.
+TRENDS = ("HAUSSE", "BAISSE", "STABLE")
 
 
 def _products(products: DataFrame, *columns: str) -> DataFrame:
@@ -33,7 +54,7 @@ def _products(products: DataFrame, *columns: str) -> DataFrame:
 
 # --- taxed_sales -------------------------------------------------------------
 
-def taxed_sales(purchases: DataFrame, tax_rate: Decimal = Decimal("0.18"),
+def taxed_sales(purchases: DataFrame, tax_rate: Decimal = TAX_RATE,
                 status: str = DELIVERED) -> DataFrame:
     """Delivered sales with tax added, largest taxed amount first (nulls last)."""
     return (purchases.where(F.col("status") == status)
@@ -57,9 +78,9 @@ ORDER BY amount_with_tax DESC NULLS LAST
 # --- product_sales_search ----------------------------------------------------
 
 def product_sales_search(purchases: DataFrame, products: DataFrame,
-                         categories: Sequence[str] = ("Informatique", "Téléphonie", "Stockage"),
-                         amount_range: tuple[int, int] = (50_000, 500_000),
-                         name_pattern: str = "^[SL]", prefix_length: int = 3) -> DataFrame:
+                         categories: Sequence[str] = SEARCH_CATEGORIES,
+                         amount_range: tuple[int, int] = SEARCH_AMOUNT_RANGE,
+                         name_pattern: str = SEARCH_NAME_PATTERN, prefix_length: int = 3) -> DataFrame:
     """Sales of the chosen categories, within an inclusive amount band, whose
     product name matches a (case-sensitive, Java) regular expression.
 
@@ -127,8 +148,8 @@ def clean_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- customer_segments -------------------------------------------------------
 
 def customer_segments(purchases: DataFrame, shoppers: DataFrame,
-                      tiers: Sequence[tuple[int, str]] = ((1_000_000, "GOLD"), (400_000, "SILVER")),
-                      default: str = "BRONZE") -> DataFrame:
+                      tiers: Sequence[tuple[int, str]] = TIERS,
+                      default: str = DEFAULT_TIER) -> DataFrame:
     """Total spend per shopper (id, name, city), in tiers by threshold.
 
     Sales are summed per shopper before meeting the register, so the join
@@ -168,8 +189,8 @@ ORDER BY total_amount DESC NULLS LAST
 # --- movement_ledger ---------------------------------------------------------
 
 def movement_ledger(purchases: DataFrame, shoppers: DataFrame, refunds: DataFrame,
-                    status: str = DELIVERED, sale_label: str = "VENTE",
-                    refund_label: str = "RETOUR", hot_shopper_rows: int = 1_000_000) -> DataFrame:
+                    status: str = DELIVERED, sale_label: str = MOVEMENT_TYPES[0],
+                    refund_label: str = MOVEMENT_TYPES[1], hot_shopper_rows: int = 1_000_000) -> DataFrame:
     """Signed ledger: delivered sales (with the buyer's name) and negated refunds.
 
     Sales keep every match in the register, or one row with a null name when
@@ -210,7 +231,7 @@ ORDER BY shopper_id ASC NULLS FIRST, movement_date ASC NULLS FIRST
 # --- buyer_profiles ----------------------------------------------------------
 
 def buyer_profiles(purchases: DataFrame, refunds: DataFrame,
-                   with_refund: str = "ACHETEUR+RETOUR", loyal: str = "ACHETEUR_FIDELE") -> DataFrame:
+                   with_refund: str = BUYER_PROFILES[0], loyal: str = BUYER_PROFILES[1]) -> DataFrame:
     """One row per distinct buyer id, labelled by whether any refund names it."""
     buyers = purchases.select("shopper_id").distinct()
     labelled = label_existence(buyers, refunds, "shopper_id", "_refunded")
@@ -302,8 +323,8 @@ WHERE r.reason IS NOT NULL
 # --- category_metrics_long ---------------------------------------------------
 
 def category_metrics_long(purchases: DataFrame, products: DataFrame,
-                          total_label: str = "TOTAL_RECETTES",
-                          mean_label: str = "MOYENNE_RECETTES") -> DataFrame:
+                          total_label: str = METRIC_NAMES[0],
+                          mean_label: str = METRIC_NAMES[1]) -> DataFrame:
     """Total and truncated mean amount per category, one row per metric.
 
     Both metrics come from one aggregation; ``unpivot`` keeps null values,
@@ -338,7 +359,7 @@ ORDER BY category ASC NULLS FIRST, metric DESC
 # --- product_top_sales -------------------------------------------------------
 
 def product_top_sales(purchases: DataFrame, k: int = 3,
-                      medals: Sequence[str] = ("OR", "ARGENT", "BRONZE")) -> DataFrame:
+                      medals: Sequence[str] = MEDALS) -> DataFrame:
     """The ``k`` largest sales of each product, ranked with ties, with medals.
 
     Null amounts rank after all others. Spark applies the ``rank <= k`` limit
@@ -369,7 +390,7 @@ ORDER BY product_id ASC NULLS FIRST, rank ASC
 
 # --- daily_revenue_trend -----------------------------------------------------
 
-def trend_label(current, previous, up: str = "HAUSSE", down: str = "BAISSE", same: str = "STABLE"):
+def trend_label(current, previous, up: str = TRENDS[0], down: str = TRENDS[1], same: str = TRENDS[2]):
     """Direction of change; equal values or a missing side count as stable."""
     return (F.when(current > previous, up).when(current < previous, down).otherwise(same))
 
