@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.audit import dangling_values, null_counts, repeated_rows
 from comptoir.operators.dedup import latest_per_key
+from comptoir.plans.reports import STATUSES
 from comptoir.session import new_run_dir
 from comptoir.tables import SCHEMAS, TABLE_NAMES, RetailTables, read_table
 
@@ -249,7 +250,7 @@ NULL_AUDIT_SQL = null_audit_sql(table_columns())
 # --- status_variants ---------------------------------------------------------
 
 # The three status values the shop's systems write.
-CANONICAL_STATUSES = ("livree", "annulee", "en_cours")
+CANONICAL_STATUSES = STATUSES
 
 
 def canonical_status(status) -> F.Column:
