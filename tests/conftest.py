@@ -12,11 +12,12 @@ import time
 
 import pytest
 
+from comptoir.session import build_session
+
+# timestamps collected from Spark are rendered in the process time zone
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from comptoir.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
