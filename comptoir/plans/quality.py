@@ -136,7 +136,9 @@ def refund_consistency_check(refunds: DataFrame, purchases: DataFrame) -> DataFr
     A comparison with a missing side breaks no rule. One row per refund and
     broken rule.
     """
-    current = latest_sale_versions(purchases).select(
+    # only refunded sales need their current version: filter before aggregating
+    refunded = refunds.select("sale_id").distinct()
+    current = latest_sale_versions(purchases.join(refunded, "sale_id", "left_semi")).select(
         "sale_id", F.col("sale_date").alias("_sale_date"), F.col("amount").alias("_amount"),
         F.col("shopper_id").alias("_shopper_id"), F.lit(True).alias("_known"))
     checked = refunds.select("refund_id", "sale_id", "refund_date", "refund_amount", "shopper_id") \
