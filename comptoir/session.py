@@ -33,9 +33,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for very large inputs (tens of terabytes on hundreds of
+# executors): start shuffles wide so no partition outgrows executor memory and
+# let adaptive execution coalesce them to ~advisory size; read bigger file
+# splits so the scan does not schedule millions of tiny tasks.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "comptoir",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    Pass ``conf=LARGE_INPUT_CONF`` (or your own sizes) for very large inputs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
