@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.audit import dangling_values, null_counts, repeated_rows
 from comptoir.operators.dedup import latest_per_key
+from comptoir.operators.joins import bounded_broadcast
 from comptoir.plans.reports import STATUSES
 from comptoir.session import new_run_dir
-from comptoir.tables import SCHEMAS, TABLE_NAMES, RetailTables, read_table
+from comptoir.tables import PRODUCTS_BROADCAST_MAX_ROWS, SCHEMAS, TABLE_NAMES, RetailTables, read_table
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -287,3 +288,53 @@ SELECT status, CASE WHEN folded IN ('livree', 'annulee', 'en_cours') THEN folded
        status IN ('livree', 'annulee', 'en_cours') AS is_canonical, rows, amount
 FROM f
 """
+
+
+# --- refund_delay_by_category ------------------------------------------------
+
+def refund_delay_by_category(refunds: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Days from sale to refund per product category.
+
+    Each refund (copies counted once) is matched with the current version of
+    its sale (see :func:`latest_sale_versions`); refunds of unknown sales or
+    with a missing date are left out. The category is the sale's product's.
+    Per category (null a category of its own): refunds, the least, greatest
+    and mean delay in days, and how many refunds are dated before their sale.
+    """
+    refunded = refunds.select("sale_id").distinct()
+    current = latest_sale_versions(purchases.join(refunded, "sale_id", "left_semi")).select(
+        "sale_id", "sale_date", "product_id")
+    catalogue = bounded_broadcast(products.select("product_id", "category"), PRODUCTS_BROADCAST_MAX_ROWS)
+    delays = (refunds.select("refund_id", "sale_id", "refund_date").distinct()
+              .join(current, "sale_id").where(F.col("sale_date").isNotNull())
+              .join(catalogue, "product_id", "left")
+              .select("category", F.datediff("refund_date", "sale_date").alias("_days")))
+    return (delays.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("refunds"), F.min("_days").alias("min_days"),
+                 F.max("_days").alias("max_days"), F.avg("_days").alias("mean_days"),
+                 F.count_if(F.col("_days") < 0).alias("before_sale")))
+
+
+def refund_delay_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refund_delay_by_category(read_table(spark, data_dir, "refunds"),
+                                    read_table(spark, data_dir, "purchases"),
+                                    read_table(spark, data_dir, "products"))
+
+
+REFUND_DELAY_BY_CATEGORY_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC NULLS LAST,
+                                              status DESC NULLS LAST, amount DESC NULLS LAST, sale_date DESC NULLS LAST,
+                                              month DESC NULLS LAST, shopper_id DESC NULLS LAST,
+                                              product_id DESC NULLS LAST, region DESC NULLS LAST,
+                                              quantity DESC NULLS LAST) AS rn
+                 FROM purchases) WHERE rn = 1),
+d AS (SELECT pr.category, CAST(r.refund_date - c.sale_date AS INTEGER) AS days
+      FROM (SELECT DISTINCT refund_id, sale_id, refund_date FROM refunds) r
+      JOIN cur c ON r.sale_id = c.sale_id
+      LEFT JOIN products pr ON c.product_id = pr.product_id
+      WHERE c.sale_date IS NOT NULL)
+SELECT category, count(*) AS refunds, min(days) AS min_days, max(days) AS max_days,
+       avg(days) AS mean_days, count(*) FILTER (WHERE days < 0) AS before_sale
+FROM d GROUP BY category
+"""
