@@ -101,3 +101,9 @@ def test_every_lazy_job_plan(spark, sf001, job):
         assert bad not in text, bad
     if "SinglePartition" in text:
         assert job.__name__ in SINGLE_PARTITION_ALLOWED, job.__name__
+
+
+def test_purchase_history_sorts_once_for_both_window_functions(spark, sf001):
+    text = plan_text(reports.customer_purchase_history_job(spark, sf001))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Window (") == 1
