@@ -1,4 +1,4 @@
-"""Join helpers: checked broadcasts and existence labelling."""
+"""Join helpers: checked broadcasts, existence labelling and hot-key splitting."""
 
 from __future__ import annotations
 
