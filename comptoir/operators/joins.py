@@ -75,3 +75,17 @@ def skew_aware_join(facts: DataFrame, dimension: DataFrame, key: str, how: str =
     cold = facts.where(~is_hot).join(dimension.where(~is_hot), key, how)
     hot = facts.where(is_hot).join(F.broadcast(hot_dimension), key, how)
     return cold.unionByName(hot)
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+                   max_rows: int = 200_000, hot_min_rows: int = 1_000_000) -> DataFrame:
+    """Join facts to a dimension table, broadcasting it when its size is proven.
+
+    At most ``max_rows`` rows (counted first): broadcast hash join, no
+    shuffle of the facts, and a hot key costs nothing extra. Above it: the
+    hot-key split of :func:`skew_aware_join`, so a key holding a large share
+    of the facts still never fills one shuffle partition. Same rows either way.
+    """
+    if dimension.limit(max_rows + 1).count() <= max_rows:
+        return facts.join(F.broadcast(dimension), key, how)
+    return skew_aware_join(facts, dimension, key, how, min_rows=hot_min_rows)

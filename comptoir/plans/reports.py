@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import truncated_mean, with_rate
 from comptoir.functions.text import first_word
-from comptoir.operators.joins import bounded_broadcast, label_existence, skew_aware_join
+from comptoir.operators.joins import join_dimension, label_existence, skew_aware_join
 from comptoir.operators.ranking import labels_by_rank, top_k_with_ties
 from comptoir.operators.sequence import running_sum
 from comptoir.sources.feed import read_feed_lenient
@@ -48,8 +48,10 @@ MEDALS = ("OR", "ARGENT", "BRONZE")
 TRENDS = ("HAUSSE", "BAISSE", "STABLE")
 
 
-def _products(products: DataFrame, *columns: str) -> DataFrame:
-    return bounded_broadcast(products.select("product_id", *columns), PRODUCTS_BROADCAST_MAX_ROWS)
+def _join_products(facts: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """Facts with the given catalogue columns, matched on product_id (inner)."""
+    return join_dimension(facts, products.select("product_id", *columns), "product_id",
+                          max_rows=PRODUCTS_BROADCAST_MAX_ROWS)
 
 
 # --- taxed_sales -------------------------------------------------------------
@@ -91,7 +93,7 @@ def product_sales_search(purchases: DataFrame, products: DataFrame,
     chosen = products.where(F.col("category").isin(*categories)
                             & F.col("product_name").rlike(name_pattern))
     sales = purchases.where(F.col("amount").between(low, high)).select("sale_id", "product_id", "amount")
-    return (sales.join(_products(chosen, "product_name", "category"), "product_id")
+    return (_join_products(sales, chosen, "product_name", "category")
             .select("sale_id", "product_name",
                     F.substring("category", 1, prefix_length).alias("category_short"),
                     "category", "amount")
@@ -264,8 +266,7 @@ def category_status_pivot(purchases: DataFrame, products: DataFrame,
     on the data and no job runs to discover the values. Empty and all-null
     cells are 0; rows with other statuses still give their category a row.
     """
-    joined = purchases.select("product_id", "status", "amount").join(
-        _products(products, "category"), "product_id")
+    joined = _join_products(purchases.select("product_id", "status", "amount"), products, "category")
     pivoted = joined.groupBy("category").pivot("status", list(statuses)).agg(F.sum("amount"))
     return (pivoted.fillna(0, subset=list(statuses))
             .select("category", *[F.col(s).cast("bigint").alias(s) for s in statuses])
@@ -330,8 +331,7 @@ def category_metrics_long(purchases: DataFrame, products: DataFrame,
     Both metrics come from one aggregation; ``unpivot`` keeps null values,
     so a category without amounts still shows both rows.
     """
-    per_category = (purchases.select("product_id", "amount")
-                    .join(_products(products, "category"), "product_id")
+    per_category = (_join_products(purchases.select("product_id", "amount"), products, "category")
                     .groupBy("category")
                     .agg(F.sum("amount").alias("_total"), F.count("amount").alias("_n")))
     wide = per_category.select("category", F.col("_total").alias(total_label),

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import ratio
 from comptoir.functions.text import clean_list_items, first_word
-from comptoir.operators.joins import bounded_broadcast
+from comptoir.operators.joins import bounded_broadcast, join_dimension
 from comptoir.operators.ranking import top_k_with_ties
 from comptoir.plans.reports import DELIVERED, daily_revenue_trend
 from comptoir.tables import PRODUCTS_BROADCAST_MAX_ROWS, read_table
 
 
 def _with_category(purchases: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    catalogue = bounded_broadcast(products.select("product_id", "category"), PRODUCTS_BROADCAST_MAX_ROWS)
-    return purchases.select("product_id", *columns).join(catalogue, "product_id")
+    return join_dimension(purchases.select("product_id", *columns), products.select("product_id", "category"),
+                          "product_id", max_rows=PRODUCTS_BROADCAST_MAX_ROWS)
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

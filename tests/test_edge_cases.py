@@ -232,3 +232,15 @@ def test_reason_keywords_same_with_hot_sale_split(spark):
     plain = reports.return_reason_keywords(purchases, refunds)
     assert split.count() == plain.count() == 401
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_dimension_join_same_above_and_below_the_broadcast_bound(spark, sf001):
+    from comptoir.operators.joins import join_dimension
+    from comptoir.tables import read_table
+    sales_rows = read_table(spark, sf001, "purchases").select("sale_id", "product_id", "amount")
+    catalogue = read_table(spark, sf001, "products").select("product_id", "category")
+    for how in ("inner", "left"):
+        broadcast = join_dimension(sales_rows, catalogue, "product_id", how)
+        # a bound of one row forces the shuffle path; the busiest product is hot at 100 rows
+        shuffled = join_dimension(sales_rows, catalogue, "product_id", how, max_rows=1, hot_min_rows=100)
+        assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
