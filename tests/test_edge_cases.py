@@ -244,3 +244,18 @@ def test_dimension_join_same_above_and_below_the_broadcast_bound(spark, sf001):
         # a bound of one row forces the shuffle path; the busiest product is hot at 100 rows
         shuffled = join_dimension(sales_rows, catalogue, "product_id", how, max_rows=1, hot_min_rows=100)
         assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_tag_cleaning_trims_dedupes_and_drops_empty(spark):
+    from comptoir.functions.text import clean_list_items
+    df = spark.createDataFrame([("a, b,a,,  ",), ("",), (None,), ("éco,éco, Éco",)], "t string")
+    got = [sorted(r[0]) for r in df.select(clean_list_items(F.col("t"))).collect()]
+    assert got == [["a", "b"], [], [], ["Éco", "éco"]]
+
+
+def test_existence_label_never_matches_null_keys(spark):
+    from comptoir.operators.joins import label_existence
+    left = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "k string")
+    right = spark.createDataFrame([("a",), (None,), ("a",)], "k string")
+    got = sorted((r.k or "", r.flag) for r in label_existence(left, right, "k", "flag").collect())
+    assert got == [("", False), ("a", True), ("a", True), ("b", False)]
