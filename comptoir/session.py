@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join
@@ -88,3 +88,14 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/comptoir/{job_name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(frame: DataFrame, job_name: str) -> DataFrame:
+    """Write ``frame`` once under the shared folder and return the written table.
+
+    Cuts the lineage: later steps read the table, also after an executor is
+    lost, instead of computing ``frame`` again.
+    """
+    path = new_run_dir(frame.sparkSession, job_name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
