@@ -7,7 +7,7 @@ hashes, in every process and on every run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -82,3 +82,15 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     for offset in range(length):
         runs = mix(runs * np.uint64(0x100000001B3) + words[offset:offset + count])
     return runs
+
+
+def text_slices(texts: Sequence[str | None], chars: int = 1 << 21) -> Iterator[slice]:
+    """Cut a column of texts into slices of about ``chars`` characters, whole texts each."""
+    begin = size = 0
+    for at, text in enumerate(texts):
+        size += len(text or "")
+        if size >= chars:
+            yield slice(begin, at + 1)
+            begin, size = at + 1, 0
+    if begin < len(texts):
+        yield slice(begin, len(texts))
