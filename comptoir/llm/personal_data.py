@@ -23,11 +23,12 @@ from comptoir.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 # Matches start where a run of their characters starts, or where the last match
-# ended, and never give characters back: long runs are read once.
+# ended, and never give characters back: long runs are read once. What stands
+# before a match is looked at only once its first character fits.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-_IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+_IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 # a whole run of digits, single spaces or hyphens between them, if it has 14 to 19 digits
-_CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
+_CARD = r"[0-9](?<![0-9][ -]?[0-9])(?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,13 +49,15 @@ def identifiers(text: Column) -> Column:
     """E-mail and IP addresses, card and phone numbers: ``first``, ``end``, ``kind`` (place in KINDS), ``value``."""
     small = lambda part: F.length(F.regexp_replace(part, "^0+", "")) <= 3
     in_range = lambda part: F.when(small(part), F.concat(F.lit("0"), F.right(part, F.lit(3))).cast("int") <= 255).otherwise(False)
-    rules = [(_EMAIL, lambda value: F.lit(True)),
-             (_IP, lambda value: F.forall(F.split(value, r"\."), in_range)),
-             (_CARD, _passes_luhn),
-             (_PHONE, lambda value: F.length(_digits(value)).between(10, 15))]
-
-    def of_kind(kind: int, pattern: str, rule) -> Column:
-        sound = F.filter(matches(text, pattern), lambda span: rule(span["value"]))
+    # the last entry is a character without which a text has no such match
+    rules = [(_EMAIL, lambda value: F.lit(True), "@"),
+             (_IP, lambda value: F.forall(F.split(value, r"\."), in_range), "."),
+             (_CARD, _passes_luhn, ""),
+             (_PHONE, lambda value: F.length(_digits(value)).between(10, 15), "+")]
+
+    def of_kind(kind: int, pattern: str, rule, needed: str) -> Column:
+        sound = F.filter(matches(F.when(text.contains(needed), text).otherwise(""), pattern),
+                         lambda span: rule(span["value"]))
         return F.transform(sound, lambda span: F.struct(
             span["first"].alias("first"), span["end"].alias("end"), F.lit(kind).alias("kind"), span["value"].alias("value")))
 
