@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from comptoir.operators.dedup import latest_per_key
+from comptoir.streaming.feed_ingest import landing_stream
 from comptoir.tables import PURCHASES_SCHEMA
 
 _BATCH = "batch"
@@ -37,9 +38,8 @@ class ChangeLogWriter:
         changed.write.mode("overwrite").parquet(f"{self.changes_dir}/{_BATCH}={batch_id}")
 
 
-def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(PURCHASES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return landing_stream(spark, PURCHASES_SCHEMA, landing_dir, files_per_batch)
 
 
 def _start(totals: DataFrame, changes_dir: str, checkpoint_dir: str,
@@ -66,14 +66,14 @@ def shopper_totals(sales: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 1, available_now: bool = True,
+                        files_per_batch: int | None = None, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     return _start(daily_totals(sales_stream(spark, landing_dir, files_per_batch)),
                   changes_dir, checkpoint_dir, available_now, processing_time)
 
 
 def start_shopper_spend(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 1, available_now: bool = True,
+                        files_per_batch: int | None = None, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     return _start(shopper_totals(sales_stream(spark, landing_dir, files_per_batch)),
                   changes_dir, checkpoint_dir, available_now, processing_time)
