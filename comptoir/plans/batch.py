@@ -22,9 +22,10 @@ from comptoir.tables import RetailTables
 
 PREVIEW_ROWS = 10
 
-def report_order() -> dict[str, list]:
+def report_order() -> dict[str, list | None]:
     """Each report's stated row order, re-applied to the written report to cut
-    its preview (a top-N scan of the written table, not a second run of the plan)."""
+    its preview (a top-N scan of the written table, not a second run of the plan).
+    None where the report's columns can't state it: its plan gives the preview."""
     return {
         "taxed_sales": [F.col("amount_with_tax").desc_nulls_last()],
         "product_sales_search": [F.col("category").asc(), F.col("amount").desc()],
@@ -37,9 +38,8 @@ def report_order() -> dict[str, list]:
         "category_metrics_long": [F.col("category").asc(), F.col("metric").desc()],
         "product_top_sales": [F.col("product_id").asc(), F.col("rank").asc()],
         "daily_revenue_trend": [F.col("sale_date").asc()],
-        "customer_purchase_history": [F.col("shopper_id").asc(), F.col("sale_date").asc_nulls_first(),
-                                      F.col("sale_id").asc(), F.col("amount").asc_nulls_first(),
-                                      F.col("running_spend").asc_nulls_first()],
+        # ordered by load time as well, which the report doesn't hold
+        "customer_purchase_history": None,
     }
 
 
@@ -71,12 +71,12 @@ def table_row_counts(tables: RetailTables) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _write_report(spark: SparkSession, name: str, report: DataFrame, order: list,
+def _write_report(spark: SparkSession, name: str, report: DataFrame, order: list | None,
                   output_dir: str) -> None:
     path = f"{output_dir}/reports/{name}"
     report.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    preview = written.orderBy(*order) if order else written
+    preview = report if order is None else written.orderBy(*order) if order else written
     preview.limit(PREVIEW_ROWS).coalesce(1).write.mode("errorifexists").parquet(
         f"{output_dir}/previews/{name}")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import truncated_mean, with_rate
@@ -20,6 +20,7 @@ from comptoir.functions.text import first_word
 from comptoir.operators.joins import join_dimension, label_existence, skew_aware_join
 from comptoir.operators.ranking import labels_by_rank, top_k_with_ties
 from comptoir.operators.sequence import running_sum
+from comptoir.session import new_run_dir
 from comptoir.sources.feed import read_feed_lenient
 from comptoir.tables import PRODUCTS_BROADCAST_MAX_ROWS, read_table
 
@@ -117,25 +118,17 @@ ORDER BY p.category ASC, s.amount DESC
 
 # --- clean_sales -------------------------------------------------------------
 
-def clean_sales(feed: DataFrame, fill_value: int = 0,
-                observation: Observation | None = None) -> DataFrame:
+def clean_sales(feed: DataFrame, fill_value: int = 0) -> DataFrame:
     """Type the raw sales lines leniently, flag and fill missing amounts.
 
     ``was_fixed`` is true exactly when the amount was empty or unparseable
     (a real 0 is not flagged); such amounts become ``fill_value``. No line is
-    dropped. When ``observation`` is given, the number of fixed rows is
-    reported through it (key ``fixed_amounts``) as soon as the result is
-    computed, without a second pass over the data. (In Spark 4.1 a session
-    that has used an ``Observation`` can no longer serialise Spark ML model
-    transforms, so the jobs below count from the written result instead.)
+    dropped.
     """
     typed = read_feed_lenient(feed)
-    result = typed.select("sale_id", "sale_date",
-                          F.coalesce(F.col("amount"), F.lit(fill_value).cast("bigint")).alias("amount"),
-                          "status", F.col("amount").isNull().alias("was_fixed"))
-    if observation is not None:
-        result = result.observe(observation, F.count_if(F.col("was_fixed")).alias("fixed_amounts"))
-    return result
+    return typed.select("sale_id", "sale_date",
+                        F.coalesce(F.col("amount"), F.lit(fill_value).cast("bigint")).alias("amount"),
+                        "status", F.col("amount").isNull().alias("was_fixed"))
 
 
 def fixed_amount_count(cleaned: DataFrame) -> DataFrame:
@@ -144,7 +137,13 @@ def fixed_amount_count(cleaned: DataFrame) -> DataFrame:
 
 
 def clean_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sales(read_table(spark, data_dir, "purchase_feed"))
+    """Write the cleaned sales and, beside them in ``fixed_amounts``, how many
+    amounts were missing or unparseable; return the written sales."""
+    run_dir = new_run_dir(spark, "clean_sales")
+    clean_sales(read_table(spark, data_dir, "purchase_feed")).write.parquet(f"{run_dir}/sales")
+    cleaned = spark.read.parquet(f"{run_dir}/sales")
+    fixed_amount_count(cleaned).write.parquet(f"{run_dir}/fixed_amounts")
+    return cleaned
 
 
 # --- customer_segments -------------------------------------------------------

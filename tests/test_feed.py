@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import Observation
 
 from comptoir.plans import feed_jobs, reports
 from comptoir.tables import read_table
@@ -43,9 +42,9 @@ def test_drop_malformed_keeps_only_good_lines(spark, sf001):
 
 
 def test_fail_fast_aborts_and_names_the_line(spark, sf001):
-    df = feed_jobs.csv_fail_fast_job(spark, sf001)
+    # no row is returned, not even to a caller that would take just one
     with pytest.raises(Exception) as info:
-        df.select("sale_id").count()
+        feed_jobs.csv_fail_fast_job(spark, sf001)
     assert "Malformed CSV record" in str(info.value)
 
 
@@ -69,11 +68,11 @@ def test_clean_sales_matches_python_and_reports_count(spark, sf001):
         expected.append({"sale_id": row["sale_id"], "sale_date": row["sale_date"],
                          "amount": 0 if fixed else row["amount"], "status": row["status"],
                          "was_fixed": fixed})
-    observation = Observation("fixed")
-    df = reports.clean_sales(read_table(spark, sf001, "purchase_feed"), observation=observation)
+    df = reports.clean_sales_job(spark, sf001)
     cols, got = spark_rows(df)
     assert Counter(got) == _as_rows(expected, cols)
-    assert observation.get["fixed_amounts"] == sum(1 for e in expected if e["was_fixed"])
+    counted = spark.read.parquet(f"{df.inputFiles()[0].rsplit('/', 2)[0]}/fixed_amounts")
+    assert counted.first()["fixed_amounts"] == sum(1 for e in expected if e["was_fixed"])
 
 
 def test_batch_audit_matches_python(spark, sf001):

@@ -65,7 +65,7 @@ def test_hot_shoppers_are_windowed_by_day_steps(spark, sf001):
         assert "windowspecdefinition(_step" not in text, build.__name__
 
 
-WRITING_OR_FITTING = {"retail_report_batch_job", "enriched_sales_job", "refund_consistency_check_job",
+WRITING_OR_FITTING = {"clean_sales_job", "retail_report_batch_job", "enriched_sales_job", "refund_consistency_check_job",
                       "sales_feed_merge_job", "shopper_kmeans_segments_job", "refund_propensity_model_job"}
 
 # windows without a partition key, each over an aggregate bounded by the
