@@ -43,7 +43,7 @@ ngram_slots.last = np.zeros(1 << SLOT_BITS, np.int64)
 
 
 def fit_classifier(texts: list[str | None], toxic: np.ndarray, smoothing: float = 0.5,
-                   least_evidence: float = 3.0, penalty: float = 1.0, steps: int = 200) -> np.ndarray:
+                   least_evidence: float = 4.0, penalty: float = 1.0, steps: int = 80) -> np.ndarray:
     """Weight per slot and, last, the intercept.
 
     A slot takes part if its log-count ratio is at least ``least_evidence``
@@ -83,7 +83,7 @@ def fit_classifier(texts: list[str | None], toxic: np.ndarray, smoothing: float
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
-                   sample_rows: int = 16_384) -> np.ndarray:
+                   sample_rows: int = 8192) -> np.ndarray:
     """Fit the classifier on at most ``sample_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label);
