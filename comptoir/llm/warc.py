@@ -58,8 +58,10 @@ def write_archives(pages: DataFrame, path: str, piece_chars: int = 1 << 18, file
                          F.octet_length(payload).cast("long").alias("bytes"))
     summary = stored(pages.select("page_id", "digest", "bytes"), "page_digests")
     files = (summary.agg(F.sum("bytes")).first()[0] or 0) // file_bytes + 1
-    revisits = plan_records(summary).withColumnsRenamed({"page_id": "of", "digest": "of_digest"})
-    planned = (pages.repartition(files, F.xxhash64("page_id", "digest"))
+    # both sides are dealt by the join's keys, so pages move once
+    revisits = (plan_records(summary).withColumnsRenamed({"page_id": "of", "digest": "of_digest"})
+                .repartition(files, "of", "of_digest"))
+    planned = (pages.repartition(files, "page_id", "digest")
                .join(revisits, (F.col("page_id") == F.col("of")) & (F.col("digest") == F.col("of_digest")), "left"))
     revisit = F.col("refers_to").isNotNull()
     html = F.when(revisit, F.lit("")).otherwise(F.col("html"))
