@@ -43,7 +43,7 @@ ngram_slots.last = np.zeros(1 << SLOT_BITS, np.int64)
 
 
 def fit_classifier(texts: list[str | None], toxic: np.ndarray, smoothing: float = 0.5,
-                   least_evidence: float = 4.0, penalty: float = 1.0, steps: int = 80) -> np.ndarray:
+                   least_evidence: float = 3.0, penalty: float = 1.0, steps: int = 80) -> np.ndarray:
     """Weight per slot and, last, the intercept.
 
     A slot takes part if its log-count ratio is at least ``least_evidence``
