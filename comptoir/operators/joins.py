@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.session import stored
+
+# rows of one key that a single task holds in comfort
+HOT_ROWS = 1_000_000
+
 
 def bounded_broadcast(dimension: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``dimension`` for broadcast when it holds at most ``max_rows`` rows.
@@ -33,52 +38,51 @@ def label_existence(left: DataFrame, right_keys: DataFrame, key: str, flag: str)
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def hot_keys(facts: DataFrame, key: str, min_share: float = 0.01,
-             min_rows: int = 1_000_000) -> list:
-    """Non-null values of ``key`` carrying at least ``min_share`` of the rows
-    and at least ``min_rows`` rows.
+def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_ROWS) -> DataFrame | None:
+    """Values of ``key``, null included, that at least ``min_rows`` rows share.
 
-    Below ``min_rows`` a key's rows fit comfortably in one task, so a table
-    smaller than that has no hot key and costs only a count. Otherwise one
-    counting aggregation (combined before the shuffle) finds them; at most
-    ``1 / min_share`` values can qualify, so the list brought to the driver is
-    bounded whatever the data size.
+    Returns ``hot_key`` and ``pieces``, the number of tasks its rows deserve,
+    or None if no value is that common. The bound is a fixed number of rows,
+    what one task holds in comfort, so it doesn't loosen as the table grows.
+    There is at most one hot value per ``min_rows`` facts: a trillion facts
+    give a table of some megabytes, small enough to broadcast.
     """
-    total = facts.count()
-    threshold = max(min_rows, int(total * min_share), 1)
-    if total < threshold:
-        return []
-    counted = (facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") >= threshold))
-    return [row[0] for row in counted.select(key).limit(int(1 / min_share) + 1).collect()]
+    if facts.count() < min_rows:
+        return None
+    counted = facts.groupBy(F.col(key).alias("hot_key")).agg(F.count(F.lit(1)).alias("rows"))
+    hot = stored(counted.where(F.col("rows") >= min_rows)
+                 .select("hot_key", F.ceil(F.col("rows") / min_rows).alias("pieces")), "hot_keys")
+    return None if hot.isEmpty() else hot
 
 
 def skew_aware_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left",
-                    min_share: float = 0.01, min_rows: int = 1_000_000,
-                    max_hot_rows: int = 1_000_000) -> DataFrame:
+                    min_rows: int = HOT_ROWS) -> DataFrame:
     """Join a large fact table to a large dimension when a few keys are hot.
 
-    Facts whose key is hot (see :func:`hot_keys`; e.g. a counter account)
-    join a broadcast copy of just the hot keys' dimension rows -- checked
-    against ``max_hot_rows`` first -- so they never gather in one shuffle
-    partition; all other facts take the ordinary shuffle join. The two parts
-    are disjoint and together hold every fact row, so the result equals the
-    plain join. ``how`` is ``inner`` or ``left``.
+    Facts of a hot key (see :func:`hot_keys`; e.g. a counter account, or the
+    null of anonymous sales) are dealt into pieces by a hash of their row, and
+    the dimension rows of that key are repeated once per piece. No task holds
+    a whole hot key, and the result equals the plain join. ``how`` is
+    ``inner`` or ``left``.
     """
-    keys = hot_keys(facts, key, min_share, min_rows)
-    if not keys:
-        return facts.join(dimension, key, how)
-    is_hot = F.coalesce(F.col(key).isin(*keys), F.lit(False))
-    hot_dimension = dimension.where(is_hot)
-    if hot_dimension.limit(max_hot_rows + 1).count() > max_hot_rows:
+    hot = hot_keys(facts, key, min_rows)
+    if hot is None:
         return facts.join(dimension, key, how)
-    cold = facts.where(~is_hot).join(dimension.where(~is_hot), key, how)
-    hot = facts.where(is_hot).join(F.broadcast(hot_dimension), key, how)
-    return cold.unionByName(hot)
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return (side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
+                .withColumn("pieces", F.coalesce("pieces", F.lit(1).cast("long"))).drop("hot_key"))
+
+    row_hash = F.xxhash64(*[name for name, kind in facts.dtypes if "map<" not in kind])
+    dealt = with_pieces(facts).withColumn("_piece", F.pmod(row_hash, F.col("pieces"))).drop("pieces")
+    repeated = (with_pieces(dimension.where(F.col(key).isNotNull()))
+                .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+                .drop("pieces"))
+    return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
-                   max_rows: int = 200_000, hot_min_rows: int = 1_000_000) -> DataFrame:
+                   max_rows: int = 200_000, hot_min_rows: int = HOT_ROWS) -> DataFrame:
     """Join facts to a dimension table, broadcasting it when its size is proven.
 
     At most ``max_rows`` rows (counted first): broadcast hash join, no

@@ -31,11 +31,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.operators.joins import hot_keys
+from comptoir.operators.joins import HOT_ROWS, hot_keys
 
 _STEP = "_step"
-HOT_GROUP_ROWS = 1_000_000
-_HOT_SHARE = 0.001
 
 
 def _step_key(group: str, step: str) -> Column:
@@ -123,11 +121,11 @@ def _stepped_next_row(df: DataFrame, group: str, step: str, tiebreak: Sequence[s
 
 def _split_hot(df: DataFrame, group: str, hot_group_rows: int):
     """``(ordinary rows, hot rows)``; hot rows is None when no group is hot."""
-    hot = hot_keys(df, group, min_share=_HOT_SHARE, min_rows=hot_group_rows)
-    if not hot:
+    hot = hot_keys(df, group, min_rows=hot_group_rows)
+    if hot is None:
         return df, None
-    is_hot = F.coalesce(F.col(group).isin(*hot), F.lit(False))
-    return df.where(~is_hot), df.where(is_hot)
+    is_hot = F.col(group).eqNullSafe(F.col("hot_key"))
+    return df.join(F.broadcast(hot), is_hot, "left_anti"), df.join(F.broadcast(hot), is_hot, "left_semi")
 
 
 def _group_order(group: str, step: str, tiebreak: Sequence[str]):
@@ -137,7 +135,7 @@ def _group_order(group: str, step: str, tiebreak: Sequence[str]):
 
 def running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], value: str,
                 out: str, last_flag: str | None = None,
-                hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                hot_group_rows: int = HOT_ROWS) -> DataFrame:
     """Running sum of ``value`` per ``group`` in (step, *tiebreak) order, row frame.
 
     Nulls in ``value`` are skipped; the sum is null until the first non-null
@@ -155,7 +153,7 @@ def running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], v
 
 
 def running_sum_through_step(df: DataFrame, group: str, step: str, value: str, out: str,
-                             hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                             hot_group_rows: int = HOT_ROWS) -> DataFrame:
     """Per row, the sum of ``value`` over its group's rows with step <= its step.
 
     A range frame on the step: rows sharing a step share one total, and null
@@ -172,7 +170,7 @@ def running_sum_through_step(df: DataFrame, group: str, step: str, value: str, o
 
 def next_row(df: DataFrame, group: str, step: str, tiebreak: Sequence[str],
              carry: Sequence[str], prefix: str = "next_",
-             hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+             hot_group_rows: int = HOT_ROWS) -> DataFrame:
     """Attach the ``carry`` columns of the following row of the same group.
 
     The order is (step, *tiebreak); the last row of a group gets nulls. Each

@@ -1,60 +1,71 @@
-"""Upserting the raw sales feed into the current sales table.
-
-Every stored sales row and every well-formed feed line with a sale id is a
-*version* of its sale, arriving at ``loaded_at`` (table) or at the file's
-``received_at`` (feed). The newest arrival wins; at equal arrival a feed
-version beats a stored one, then the greater batch id and line number win,
-and stored ties fall back to the current-version rule (greatest status, then
-amount). One aggregation keyed by sale id picks the winner, with partial
-aggregation before the shuffle.
-
-Re-applying the same feed changes nothing: a feed version that already won is
-stored with its arrival time, and at equal arrival the feed copy wins with
-identical values.
+"""Upserting the raw sales feed into the stored sales table.
+
+The stored table keeps *versions* of sales: every row loaded from the sales
+history, arriving at ``loaded_at``, and every merged feed line, arriving when
+its file was received. The newest arrival is the current one; at equal arrival
+a feed line beats a loaded row, then the greater batch id and line number win,
+and loaded ties fall back to the greatest status, then amount.
+
+A merge appends only the feed's versions that are newer than the current ones,
+so it rewrites nothing: its cost follows the feed, apart from one pass over
+the table's keys. Merging the same feed again appends nothing, and a merge that
+failed half way can be run again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comptoir.operators.dedup import latest_per_key
-from comptoir.session import new_run_dir
+from comptoir.session import new_run_dir, stored
 from comptoir.sources.feed import SALE_FIELDS, read_feed
 from comptoir.tables import PURCHASES_SCHEMA, read_table
 
-_PRIORITY = ("_arrival", "_from_feed", "_batch_id", "_line_no", "status", "amount")
+_ARRIVAL = ("loaded_at", "batch_id", "line_no")
+VERSIONS_SCHEMA = T.StructType([*PURCHASES_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                                T.StructField("line_no", T.IntegerType())])
 
 
-def merge_feed_into_sales(sales: DataFrame, feed: DataFrame) -> DataFrame:
-    """The sales table after upserting the feed's well-formed lines by sale id."""
-    stored = sales.select(*SALE_FIELDS, F.col("loaded_at").alias("_arrival"),
-                          F.lit(0).alias("_from_feed"), F.lit(None).cast("bigint").alias("_batch_id"),
-                          F.lit(None).cast("int").alias("_line_no"))
-    arrived = (read_feed(feed, "DROPMALFORMED", keep=("batch_id", "line_no", "received_at"))
-               .where(F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit("")))
-               .select(*SALE_FIELDS, F.col("received_at").alias("_arrival"), F.lit(1).alias("_from_feed"),
-                       F.col("batch_id").alias("_batch_id"), F.col("line_no").alias("_line_no")))
-    winners = latest_per_key(stored.unionByName(arrived), "sale_id", _PRIORITY)
-    return winners.select(*SALE_FIELDS, F.col("_arrival").alias("loaded_at"))
+def create_sales_table(sales: DataFrame, table_path: str) -> None:
+    """Start a stored sales table at ``table_path`` with the rows of ``sales``."""
+    (sales.select(*SALE_FIELDS, "loaded_at", F.lit(None).cast("bigint").alias("batch_id"),
+                  F.lit(None).cast("int").alias("line_no")).write.parquet(table_path))
+
 
+def current_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of every sale, with the feed line it came from (null if loaded)."""
+    versions = spark.read.schema(VERSIONS_SCHEMA).parquet(table_path)
+    return latest_per_key(versions, "sale_id", (*_ARRIVAL, "status", "amount"))
 
-def upsert_feed(spark: SparkSession, table_path: str, feed: DataFrame, version: int) -> DataFrame:
-    """Merge ``feed`` into the sales table stored at ``table_path``.
 
-    Each merge writes the next snapshot, ``<table_path>/version=<n>``, from
-    the previous one; readers take the highest complete version. Writing a
-    version again (a retried run) overwrites it with the same content.
+def read_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored sales table as it stands: one row per sale id."""
+    return current_versions(spark, table_path).select(*PURCHASES_SCHEMA.names)
+
+
+def merge_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> int:
+    """Merge the feed's well-formed lines with a sale id into the table at ``table_path``.
+
+    Returns how many sales were added or changed.
     """
-    previous = spark.read.schema(PURCHASES_SCHEMA).parquet(f"{table_path}/version={version - 1}")
-    merged = merge_feed_into_sales(previous, feed)
-    target = f"{table_path}/version={version}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(PURCHASES_SCHEMA).parquet(target)
+    arrived = (read_feed(feed, "DROPMALFORMED", keep=("batch_id", "line_no", "received_at"))
+               .where(F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit("")))
+               .select(*SALE_FIELDS, F.col("received_at").alias("loaded_at"), "batch_id", "line_no"))
+    known = current_versions(spark, table_path).select("sale_id", F.struct(*_ARRIVAL).alias("known"))
+    newer = F.col("known").isNull() | (F.struct(*_ARRIVAL) > F.col("known"))
+    changes = stored(latest_per_key(arrived, "sale_id", _ARRIVAL).join(known, "sale_id", "left")
+                     .where(newer).select(*VERSIONS_SCHEMA.names), "sales_changes")
+    changed = changes.count()
+    if changed:
+        changes.write.mode("append").parquet(table_path)
+    return changed
 
 
 def sales_feed_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a sales table from ``purchases`` and upsert the whole feed into it."""
+    """Store ``purchases`` as a sales table, merge the whole feed into it and read it back."""
     table_path = f"{new_run_dir(spark, 'sales_table')}/sales"
-    read_table(spark, data_dir, "purchases").write.parquet(f"{table_path}/version=0")
-    return upsert_feed(spark, table_path, read_table(spark, data_dir, "purchase_feed"), version=1)
+    create_sales_table(read_table(spark, data_dir, "purchases"), table_path)
+    merge_feed(spark, table_path, read_table(spark, data_dir, "purchase_feed"))
+    return read_sales_table(spark, table_path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.audit import dangling_values, null_counts, repeated_rows
 from comptoir.operators.dedup import latest_per_key
+from comptoir.operators.graph import connected_components
 from comptoir.operators.joins import bounded_broadcast
 from comptoir.plans.reports import STATUSES
 from comptoir.session import new_run_dir
@@ -338,3 +339,81 @@ SELECT category, count(*) AS refunds, min(days) AS min_days, max(days) AS max_da
        avg(days) AS mean_days, count(*) FILTER (WHERE days < 0) AS before_sale
 FROM d GROUP BY category
 """
+
+
+# --- sales_rule_check --------------------------------------------------------
+
+# conditions that every sale should meet, as SQL over the columns of the sales
+SALES_RULES = {
+    "amount_positive": "amount > 0",
+    "quantity_in_range": "quantity BETWEEN 1 AND 4",
+    "known_status": "status IN ('livree', 'annulee', 'en_cours')",
+    "month_of_date": "month = substr(CAST(sale_date AS STRING), 1, 7)",
+}
+
+
+def rows_breaking_rules(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """The rows for which a rule is false, with ``broken_rules``, the names of those rules.
+
+    A rule that is null for a row, as its value is missing, is not broken.
+    """
+    broken = F.array_compact(F.array(*[F.when(~F.expr(rule), F.lit(name)) for name, rule in rules.items()]))
+    return rows.withColumn("broken_rules", broken).where(F.size("broken_rules") > 0)
+
+
+def rule_counts(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Per rule, the rows that pass it, break it, or can't be judged; all in one aggregation."""
+    def counts(name: str, rule: str):
+        return F.struct(F.lit(name).alias("rule_name"), F.count_if(F.expr(rule)).alias("passed"),
+                        F.count_if(~F.expr(rule)).alias("broken"), F.count_if(F.expr(rule).isNull()).alias("unknown"))
+
+    return (rows.agg(F.array(*[counts(name, rule) for name, rule in rules.items()]).alias("rules"))
+            .select(F.inline("rules")))
+
+
+def sales_rule_check_job(spark: SparkSession, data_dir: str, rules: dict[str, str] = SALES_RULES) -> DataFrame:
+    """Check all sales against ``rules``; those that break one go to a quarantine table."""
+    purchases = read_table(spark, data_dir, "purchases")
+    write_quarantine(rows_breaking_rules(purchases, rules), f"{new_run_dir(spark, 'sales_quarantine')}/quarantine")
+    return rule_counts(purchases, rules)
+
+
+SALES_RULE_CHECK_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS rule_name, count(*) FILTER (WHERE {rule}) AS passed, "
+    f"count(*) FILTER (WHERE NOT ({rule})) AS broken, count(*) FILTER (WHERE ({rule}) IS NULL) AS unknown "
+    "FROM purchases" for name, rule in SALES_RULES.items())
+
+
+# --- shopper_identity_groups -------------------------------------------------
+
+def shopper_identity_groups(shoppers: DataFrame) -> DataFrame:
+    """Which shopper ids belong to one person, through e-mail addresses they share.
+
+    Ids and addresses are the nodes of one graph, so an address that thousands
+    of ids share adds one link per id. Ids sort before addresses: the smallest
+    node of a person is always an id.
+    """
+    email = F.lower(F.trim("email"))
+    links = (shoppers.where(email != "")
+             .select(F.concat(F.lit("0"), "shopper_id").alias("id"), F.concat(F.lit("1"), email).alias("address")))
+    persons = (connected_components(links, "id", "address").where(F.col("node").startswith("0"))
+               .select(F.substring("node", 2, 2 ** 31 - 1).alias("shopper_id"),
+                       F.substring("component", 2, 2 ** 31 - 1).alias("person_id")))
+    known = (shoppers.select("shopper_id").distinct().join(persons, "shopper_id", "left")
+             .withColumn("person_id", F.coalesce("person_id", "shopper_id")))
+    sizes = known.groupBy("person_id").agg(F.count(F.lit(1)).alias("id_count"))
+    return known.join(sizes, "person_id").select("shopper_id", "person_id", "id_count")
+
+
+def shopper_identity_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shopper_identity_groups(read_table(spark, data_dir, "shoppers"))
+
+
+SHOPPER_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT shopper_id, lower(trim(email)) AS email FROM shoppers WHERE trim(email) <> ''),
+l AS (SELECT DISTINCT a.shopper_id AS a, b.shopper_id AS b FROM e a JOIN e b ON a.email = b.email),
+r AS (SELECT DISTINCT shopper_id, shopper_id AS other FROM shoppers
+      UNION SELECT r.shopper_id, l.b FROM r JOIN l ON r.other = l.a),
+p AS (SELECT shopper_id, min(other) AS person_id FROM r GROUP BY shopper_id)
+SELECT shopper_id, person_id, count(*) OVER (PARTITION BY person_id) AS id_count FROM p
+"""

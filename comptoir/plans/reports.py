@@ -195,9 +195,10 @@ def movement_ledger(purchases: DataFrame, shoppers: DataFrame, refunds: DataFram
     """Signed ledger: delivered sales (with the buyer's name) and negated refunds.
 
     Sales keep every match in the register, or one row with a null name when
-    the shopper is unknown; sales of very active shoppers meet a broadcast
-    copy of their register rows instead of piling into one join partition.
-    Refund rows carry no name. Ordered by shopper, then date.
+    the shopper is unknown; sales of very active shoppers are spread over
+    several join tasks. Refund rows carry no name. Ordered by shopper, then
+    date; amount and type only break ties, so that a busy shopper's day can be
+    sorted by more than one task.
     """
     delivered = (purchases.where(F.col("status") == status)
                  .select("shopper_id", F.col("sale_date").alias("movement_date"), "amount"))
@@ -210,7 +211,7 @@ def movement_ledger(purchases: DataFrame, shoppers: DataFrame, refunds: DataFram
                              (-F.col("refund_amount")).alias("amount"),
                              F.lit(refund_label).alias("movement_type"))
     return (sales.unionByName(returns)
-            .orderBy(F.col("shopper_id").asc(), F.col("movement_date").asc()))
+            .orderBy("shopper_id", "movement_date", "amount", "movement_type"))
 
 
 def movement_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,15 +294,14 @@ def return_reason_keywords(purchases: DataFrame, refunds: DataFrame, delimiter:
                            hot_sale_rows: int = 1_000_000) -> DataFrame:
     """First word of each refund reason, beside the refunded sale's amount.
 
-    Both sides are projected to the columns needed before the join on
-    sale_id; a sale stored twice pairs with each of its refunds twice. A sale
-    id stored at least ``hot_sale_rows`` times joins a broadcast copy of its
-    refunds instead of filling one join partition.
+    A sale stored twice pairs with each of its refunds twice. Only refunded
+    sales go on to the join; those of a sale id stored at least
+    ``hot_sale_rows`` times are spread over several join tasks.
     """
     reasons = (refunds.where(F.col("reason").isNotNull())
                .select("sale_id", first_word(F.col("reason"), delimiter).alias("first_word")))
-    sales = purchases.select("sale_id", "amount")
-    return (skew_aware_join(sales, reasons, "sale_id", "inner", min_rows=hot_sale_rows)
+    refunded = purchases.join(reasons.select("sale_id"), "sale_id", "left_semi")
+    return (skew_aware_join(refunded, reasons, "sale_id", "inner", min_rows=hot_sale_rows)
             .select("sale_id", "first_word", "amount"))
 
 

@@ -342,6 +342,52 @@ SELECT first_word, count(*) AS pairs, CAST(sum(amount) AS BIGINT) AS sale_amount
 """
 
 
+# --- region_category_mix -----------------------------------------------------
+
+def region_category_mix(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per shop region and product category, with its share of the region's revenue."""
+    mix = (_with_category(purchases, products, "region", "amount")
+           .groupBy("region", "category").agg(F.sum("amount").alias("revenue")))
+    of_region = F.sum("revenue").over(Window.partitionBy("region"))
+    return mix.withColumn("share", ratio(F.col("revenue"), of_region))
+
+
+def region_category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_category_mix(*_tables(spark, data_dir, "purchases", "products"))
+
+
+REGION_CATEGORY_MIX_SQL = """
+WITH m AS (SELECT p.region, pr.category, sum(p.amount) AS revenue
+           FROM purchases p JOIN products pr ON p.product_id = pr.product_id GROUP BY p.region, pr.category)
+SELECT region, category, CAST(revenue AS BIGINT) AS revenue,
+       CAST(revenue AS DOUBLE) / nullif(sum(revenue) OVER (PARTITION BY region), 0) AS share
+FROM m
+"""
+
+
+# --- refund_reason_by_category -----------------------------------------------
+
+def refund_reason_by_category(refunds: DataFrame, products: DataFrame, delimiter: str = " ") -> DataFrame:
+    """Refund count and refunded amount per product category and first word of the reason."""
+    return (_with_category(refunds.where(F.col("reason").isNotNull()), products, "reason", "refund_amount")
+            .groupBy("category", first_word(F.col("reason"), delimiter).alias("first_word"))
+            .agg(F.count(F.lit(1)).alias("refunds"), F.sum("refund_amount").alias("refunded_amount")))
+
+
+def refund_reason_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refund_reason_by_category(*_tables(spark, data_dir, "refunds", "products"))
+
+
+REFUND_REASON_BY_CATEGORY_SQL = """
+SELECT pr.category,
+       CASE WHEN strpos(r.reason, ' ') = 0 THEN r.reason
+            ELSE substr(r.reason, 1, strpos(r.reason, ' ') - 1) END AS first_word,
+       count(*) AS refunds, CAST(sum(r.refund_amount) AS BIGINT) AS refunded_amount
+FROM refunds r JOIN products pr ON r.product_id = pr.product_id
+WHERE r.reason IS NOT NULL GROUP BY ALL
+"""
+
+
 # --- approximate aggregates --------------------------------------------------
 
 def approx_distinct_buyers_daily(purchases: DataFrame, relative_sd: float = 0.01) -> DataFrame:

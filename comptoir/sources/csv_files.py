@@ -36,15 +36,19 @@ CSV_SCHEMAS = {
 }
 
 _BOM = "\ufeff"
+# stands for an unquoted empty field while reading, so that quoted empty text stays text
+_NULL = "\0"
 _FORMAT = {"header": "true", "quote": '"', "escape": '"', "recursiveFileLookup": "true"}
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
-             mode: str = "PERMISSIVE", corrupt_column: str | None = None) -> DataFrame:
+             mode: str = "PERMISSIVE", corrupt_column: str | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV files against ``schema`` in Spark's ``mode`` (PERMISSIVE,
     DROPMALFORMED or FAILFAST); with ``corrupt_column`` a malformed line's
-    text is kept in that extra column."""
-    options = {**_FORMAT, "mode": mode, "dateFormat": "yyyy-MM-dd"}
+    text is kept in that extra column. ``multi_line`` allows line breaks inside
+    quoted text; each file is then read by one task."""
+    options = {**_FORMAT, "mode": mode, "dateFormat": "yyyy-MM-dd", "multiLine": multi_line, "nullValue": _NULL}
     if corrupt_column:
         schema = T.StructType([*schema.fields, T.StructField(corrupt_column, T.StringType())])
         options["columnNameOfCorruptRecord"] = corrupt_column

@@ -105,17 +105,23 @@ def current_totals(spark: SparkSession, changes_dir: str, key: str,
 
 
 def compact_changes(spark: SparkSession, changes_dir: str, snapshot_dir: str, key: str) -> int:
-    """Fold the change log up to its newest batch into a snapshot of the totals.
+    """Fold the finished batches of the change log into a snapshot of the totals.
 
-    Writes ``<snapshot_dir>/batch=<n>`` (n = newest batch folded) and returns
-    n. Readers passing ``snapshot_dir`` to :func:`current_totals` then skip
+    A stream starts a batch only after the one before is complete, so every
+    batch but the newest is finished; the newest may still be half written and
+    stays in the log. Writes ``<snapshot_dir>/batch=<n>`` (n = newest batch
+    folded) and returns n; with nothing new to fold it returns the last
+    snapshot's n, or -1. Readers passing ``snapshot_dir`` to :func:`current_totals` then skip
     every change at or before n, so reading stays proportional to the number
     of keys plus recent changes, not to the stream's whole history. Writing
     the same snapshot again (a retried run) overwrites it with equal rows.
     """
     changes = spark.read.parquet(changes_dir)
-    upto = changes.agg(F.max(_BATCH)).first()[0]
+    newest = changes.agg(F.max(_BATCH)).first()[0]
+    upto = changes.where(F.col(_BATCH) < F.lit(newest)).agg(F.max(_BATCH)).first()[0]
     snapshot, before = _latest_snapshot(spark, snapshot_dir)
+    if upto is None or upto <= before:
+        return before
     changes = changes.where(F.col(_BATCH) <= F.lit(upto))
     if snapshot is not None:
         changes = changes.where(F.col(_BATCH) > F.lit(before)).unionByName(snapshot)

@@ -62,7 +62,26 @@ PURCHASE_FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-SCHEMAS = {
+WEB_SALES_SCHEMA = T.StructType([
+    T.StructField("web_sale_id", T.LongType()),
+    T.StructField("sold_on", T.DateType()),
+    T.StructField("shopper_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("amount", T.LongType()),
+    T.StructField("discount_pct", T.IntegerType()),
+    T.StructField("delivery_days", T.IntegerType()),
+    T.StructField("is_gift", T.BooleanType()),
+])
+
+WEB_REFUNDS_SCHEMA = T.StructType([
+    T.StructField("web_refund_id", T.LongType()),
+    T.StructField("web_sale_id", T.LongType()),
+    T.StructField("refund_date", T.DateType()),
+    T.StructField("refund_amount", T.LongType()),
+])
+
+SHOP_SCHEMAS = {
     "purchases": PURCHASES_SCHEMA,
     "shoppers": SHOPPERS_SCHEMA,
     "products": PRODUCTS_SCHEMA,
@@ -70,7 +89,8 @@ SCHEMAS = {
     "purchase_feed": PURCHASE_FEED_SCHEMA,
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+TABLE_NAMES = tuple(SHOP_SCHEMAS)
+SCHEMAS = SHOP_SCHEMAS | {"web_sales": WEB_SALES_SCHEMA, "web_refunds": WEB_REFUNDS_SCHEMA}
 
 # The product catalogue is a fixed-size dimension (a few thousand rows that do
 # not grow with sales); joins may broadcast it once its row count is checked
@@ -85,7 +105,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RetailTables:
-    """The five inputs, read once so every report of a run sees the same files."""
+    """The shops' five inputs, read once so every report of a run sees the same files."""
 
     purchases: DataFrame
     shoppers: DataFrame

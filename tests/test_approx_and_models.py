@@ -54,13 +54,22 @@ def test_kmeans_recovers_separated_groups(spark):
     assert by_group == {"0": {0}, "1": {1}, "2": {2}}
 
 
-def test_refund_model_beats_chance_on_held_out_sales(spark, sf001):
+def test_a_counter_account_is_no_segment_of_its_own(spark, sf001):
+    sizes = models.shopper_kmeans_segments_job(spark, sf001).groupBy("segment").count().collect()
+    assert len(sizes) == 4 and min(row["count"] for row in sizes) > 10
+
+
+def test_refund_model_scores_every_current_sale(spark, sf001):
     tables = [read_table(spark, sf001, n) for n in ("purchases", "refunds", "products", "shoppers")]
     scores = models.refund_propensity(*tables)
-    auc = models.held_out_auc(scores)
     assert scores.count() == tables[0].select("sale_id").distinct().count()
     assert scores.where("refund_probability < 0 or refund_probability > 1").count() == 0
-    assert 0.0 <= auc <= 1.0
+
+
+def test_web_refund_model_beats_chance_on_held_out_sales(spark, sf001):
+    scores = models.web_refund_propensity_job(spark, sf001)
+    assert scores.count() == read_table(spark, sf001, "web_sales").count()
+    assert models.held_out_auc(scores) > 0.6
 
 
 def test_refund_model_learns_a_planted_signal(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.money import truncated_mean, with_rate
 from comptoir.operators.sequence import next_row, running_sum, running_sum_through_step
-from comptoir.plans import catalogue, reports, revenue
+from comptoir.plans import catalogue, quality, reports, revenue
 from comptoir.sources.feed import read_feed, read_feed_lenient
 
 SALES_DDL = ("sale_id string, sale_date date, month string, shopper_id string, product_id string, "
@@ -185,18 +185,37 @@ def test_like_pattern_has_no_escape(spark):
 
 def test_skew_aware_join_equals_plain_join(spark):
     from comptoir.operators.joins import hot_keys, skew_aware_join
-    # invented facts: one key with most rows, a null key, a key missing from the dimension
-    facts = spark.createDataFrame([("HOT", i) for i in range(500)] + [("A", 1), ("B", 2), (None, 3), ("X", 4)],
+    # invented facts: one key with most rows, many null keys, a key missing from the dimension
+    facts = spark.createDataFrame([("HOT", i) for i in range(500)] + [(None, i) for i in range(250)]
+                                  + [("A", 1), ("B", 2), ("X", 4)],
                                   "k string, v int").repartition(5)
     dim = spark.createDataFrame([("HOT", "h1"), ("HOT", "h2"), ("A", "a"), ("B", "b"), (None, "n")],
                                 "k string, name string")
-    assert hot_keys(facts, "k", 0.01, min_rows=100) == ["HOT"]
-    assert hot_keys(facts, "k", 0.01) == []
+    assert sorted(map(tuple, hot_keys(facts, "k", min_rows=100).collect()), key=str) == [("HOT", 5), (None, 3)]
+    assert hot_keys(facts, "k") is None and hot_keys(facts, "k", min_rows=600) is None
     for how in ("left", "inner"):
         got = skew_aware_join(facts, dim, "k", how, min_rows=100)
         plain = facts.join(dim, "k", how)
         assert got.count() == plain.count()
+        assert got.columns == plain.columns
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+        assert "_piece" in got._jdf.queryExecution().toString()
+
+
+def test_hot_keys_far_below_one_percent_are_split(spark):
+    from comptoir.operators.joins import hot_keys
+    facts = spark.range(40_000).selectExpr("if(id < 600, id % 3, id) as k")
+    assert {row.hot_key for row in hot_keys(facts, "k", min_rows=200).collect()} == {0, 1, 2}
+
+
+def test_rules_count_every_row_and_name_what_broke(spark):
+    rows = sales(spark, [{"sale_id": "A", "amount": 5}, {"sale_id": "B", "amount": -5}, {"sale_id": "B", "amount": -5},
+                         {"sale_id": "C", "amount": None}])
+    rules = {"positive": "amount > 0", "not_b": "sale_id != 'B'"}
+    counts = {row.rule_name: tuple(row)[1:] for row in quality.rule_counts(rows, rules).collect()}
+    assert counts == {"positive": (1, 2, 1), "not_b": (2, 2, 0)}
+    broken = quality.rows_breaking_rules(rows, rules).collect()
+    assert [row.broken_rules for row in broken] == [["positive", "not_b"]] * 2
 
 
 def test_ledger_and_enriched_sales_same_with_hot_split(spark, sf001):

@@ -45,20 +45,35 @@ def python_merge(data_dir):
 
 
 def test_merge_matches_python(spark, sf001):
-    got = merge.merge_feed_into_sales(read_table(spark, sf001, "purchases"),
-                                      read_table(spark, sf001, "purchase_feed"))
+    got = merge.sales_feed_merge_job(spark, sf001)
     rows = sorted((tuple(normalise(v) for v in r) for r in got.collect()), key=repr)
     assert rows == python_merge(sf001)
 
 
 def test_merge_is_idempotent(spark, sf0001, scratch):
     table = f"{scratch}/sales"
-    read_table(spark, sf0001, "purchases").write.parquet(f"{table}/version=0")
+    merge.create_sales_table(read_table(spark, sf0001, "purchases"), table)
+    loaded = set(os.listdir(table))
     feed = read_table(spark, sf0001, "purchase_feed")
-    once = merge.upsert_feed(spark, table, feed, version=1)
-    twice = merge.upsert_feed(spark, table, feed, version=2)
+    assert merge.merge_feed(spark, table, feed) > 0
+    merged = set(os.listdir(table))
+    assert loaded < merged
+    once = merge.read_sales_table(spark, table)
     assert once.schema == PURCHASES_SCHEMA
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert merge.merge_feed(spark, table, feed) == 0
+    assert set(os.listdir(table)) == merged
+
+
+def test_merge_after_a_half_written_one_gives_the_same_table(spark, sf0001, scratch):
+    feed = read_table(spark, sf0001, "purchase_feed")
+    for name in ("whole", "retried"):
+        merge.create_sales_table(read_table(spark, sf0001, "purchases"), f"{scratch}/{name}")
+    # some files of the feed arrived before the first try failed
+    merge.merge_feed(spark, f"{scratch}/retried", feed.where("batch_id % 3 = 0"))
+    for name in ("whole", "retried"):
+        merge.merge_feed(spark, f"{scratch}/{name}", feed)
+    whole, retried = (merge.read_sales_table(spark, f"{scratch}/{name}") for name in ("whole", "retried"))
+    assert whole.exceptAll(retried).count() == 0 and retried.exceptAll(whole).count() == 0
 
 
 def test_batch_job_writes_every_report(spark, sf0001, scratch):

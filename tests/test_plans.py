@@ -74,7 +74,7 @@ SINGLE_PARTITION_ALLOWED = {"daily_revenue_trend_job", "rolling_seven_day_revenu
                             "daily_refund_trend_job", "top_products_by_revenue_job",
                             "category_revenue_share_job",
                             # global aggregates: each task sends one partial row
-                            "null_audit_job", "shopper_rfm_job"}
+                            "null_audit_job", "shopper_rfm_job", "sales_rule_check_job"}
 
 
 def _all_lazy_jobs():
