@@ -137,6 +137,11 @@ def document_toxicity_job(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents whose toxicity is below ``threshold``, with all their columns."""
+    """The documents whose toxicity is below ``threshold``, with all their columns.
+
+    If the labels are too few to tell toxic texts from others, all documents stay.
+    """
     weights = learn_toxicity(docs, labels)
+    if not weights[:-1].any():
+        return docs
     return docs.where(toxicity_score(F.col("text"), weights) < threshold)

@@ -48,3 +48,9 @@ def test_without_labels_or_documents(spark):
     assert docs.limit(0).select(toxicity_score(F.col("text"), weights)).count() == 0
     one_class = fit_classifier(["a", "b"], np.zeros(2))
     assert not one_class[:-1].any()
+
+
+def test_too_few_labels_drop_nothing(spark):
+    docs = spark.createDataFrame([(1, "calm words"), (2, "other words"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert drop_toxic(docs, labels).count() == 3
