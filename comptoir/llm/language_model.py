@@ -17,7 +17,8 @@ The model grows with the corpus, so it is never held in one place. Documents
 are dealt into blocks of bounded size. Each block asks for the counts of the
 n-grams it holds; a range of n-gram hashes adds up what all blocks counted and
 answers each block in its own order; and each block builds just the part of
-the automaton that its texts can reach.
+the automaton that its texts can reach. A block writes to those ranges alone
+that hold some of its n-grams, so what is exchanged grows with the corpus.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.words import WHITE_SPACE, hash_runs, hash_words
+from comptoir.session import stored
 
 # the word that closes every text and, as a context, opens the next one
 END = np.uint64(0x5EED0FE4D0F7E871)
@@ -152,15 +154,16 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
     size = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     blocks = -(-size // block_chars)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    limits = [(2 ** 64 * part) // blocks for part in range(1, blocks)]
 
     def ask(texts: pd.DataFrame) -> pd.DataFrame:
         grams = BlockGrams(texts["text"].tolist(), order)
         counts = grams.counts(texts["learn"].to_numpy(bool))
-        cuts = np.searchsorted(grams.keys, np.array(limits, np.uint64))
-        return pd.DataFrame({"range": np.arange(blocks), "block": texts["block"].iloc[0],
-                             "keys": [pack(part) for part in np.split(grams.keys, cuts)],
-                             "counts": [pack(part) for part in np.split(counts, cuts)]})
+        # as many ranges as blocks, of equal width; the keys are in order
+        ranges, begins = np.unique((grams.keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32),
+                                   return_index=True)
+        return pd.DataFrame({"range": ranges.astype(np.int64), "block": texts["block"].iloc[0],
+                             "keys": [pack(part) for part in np.split(grams.keys, begins[1:])],
+                             "counts": [pack(part) for part in np.split(counts, begins[1:])]})
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         keys = [unpack(data, np.uint64) for data in asked["keys"]]
@@ -169,15 +172,16 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
         np.add.at(totals, number, np.concatenate([unpack(data, np.int64) for data in asked["counts"]]))
         words = totals[(distinct & np.uint64(1)).astype(bool)]
         ends = np.cumsum([len(part) for part in keys])[:-1]
+        # the range's own sums stand in its first row
+        first = np.arange(len(asked)) == 0
         return pd.DataFrame({"range": asked["range"], "block": asked["block"],
                              "counts": [pack(part) for part in np.split(totals[number], ends)],
-                             "tokens": words.sum(), "known": (words > 0).sum()})
+                             "tokens": words.sum() * first, "known": (words > 0).sum() * first})
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("range")
         grams = BlockGrams(texts["text"].tolist(), order)
         counts = np.concatenate([unpack(data, np.int64) for data in answers["counts"]])
-        total, distinct = int(answers["tokens"].sum()), int(answers["known"].sum())
         words = grams.numbers[0]
         automaton = BackoffAutomaton(grams, counts, total, distinct, prior)
         begins = np.concatenate(([0], grams.ends[:-1] + 1))
@@ -188,8 +192,10 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
                              "score": automaton.score()})
 
     asked = rows.groupBy("block").applyInPandas(ask, "range int, block int, keys binary, counts binary")
-    answered = asked.groupBy("range").applyInPandas(
-        answer, "range int, block int, counts binary, tokens long, known long")
+    answered = stored(asked.groupBy("range").applyInPandas(
+        answer, "range int, block int, counts binary, tokens long, known long"), "ngram_counts")
+    total, distinct = answered.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    answered = answered.select("range", "block", "counts")
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.groupBy("block").cogroup(answered.groupBy("block")).applyInPandas(
         score, f"id {id_type}, learned_from boolean, n_tokens long, n_known long, train_tokens long, "
