@@ -24,6 +24,10 @@ _KEY = "[A-Za-z0-9+/_=-]"
 _FINDING = rf"{_KEY}(?<!{_KEY}{_KEY})(?:(?<=[0-9])|(?=[A-Za-z+/_=-]*+[0-9])){_KEY}{{15,}}+"
 _CREDENTIAL = r"(?i)(token|secret|passw(or)?d|api[ _-]?key|access[ _-]?key|credential|auth|bearer)"
 _HARMLESS = r"(?i)(sha-?[0-9]+|md5|checksum|digest|commit|revision|uuid|card|order|invoice|phone|version)"
+# what may follow a credential's name: a number or further parts, as in API_KEY_2
+_SUFFIX = r"([0-9]|[_-][A-Za-z0-9_-]{0,20})?"
+# a known name and its assignment at the start of a run, as in API_KEY=9f8e...; padding assigns nothing
+_LEADING_NAME = rf"^.{{0,40}}?({_CREDENTIAL}|{_HARMLESS}){_SUFFIX}=+(?=[^=]{_KEY}{{7}})"
 FEATURES = {
     "size": lambda: F.length("value"),
     "letter_share": lambda: _share("[A-Za-z]"),
@@ -44,11 +48,24 @@ def _share(pattern: str) -> Column:
     return F.regexp_count("value", F.lit(pattern)) / F.length("value")
 
 
+def _without_names(spans: Column, name: str) -> Column:
+    """Spans from the end of the name that their value starts with."""
+    def cut(span: Column) -> Column:
+        size = F.length(F.regexp_extract(span["value"], name, 0))
+        return F.struct((span["first"] + size).alias("first"), span["end"].alias("end"),
+                        F.substring(span["value"], size + 1, F.length(span["value"])).alias("value"))
+
+    return F.transform(spans, cut)
+
+
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", context: int = 30) -> DataFrame:
-    """All findings: ``id``, ``text_key``, ``first``, ``end``, ``value`` and the characters ``before`` and ``after``."""
+    """All findings: ``id``, ``text_key``, ``first``, ``end``, ``value`` and the characters ``before`` and ``after``.
+
+    A known name that is assigned the value without a space is not part of it.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    around = F.transform(matches(F.col("text"), _FINDING), lambda span: F.struct(
+    around = F.transform(_without_names(matches(F.col("text"), _FINDING), _LEADING_NAME), lambda span: F.struct(
         span["first"].alias("first"), span["end"].alias("end"), span["value"].alias("value"),
         F.substring("text", F.greatest(span["first"] - context, F.lit(0)) + 1, F.least(span["first"], F.lit(context))).alias("before"),
         F.substring("text", span["end"] + 1, F.lit(context)).alias("after")))
@@ -64,15 +81,16 @@ def common_words(docs: DataFrame, text_column: str = "text", count: int = 150) -
 
 
 def label_by_context(findings: DataFrame) -> DataFrame:
-    """Label findings by the name they are assigned to.
+    """Label findings by the name before them.
 
-    1 if a credential's name stands directly before the assignment and the
-    value mixes letters and digits; 0 if the value is a plain number, or has
-    the name of something harmless or no assignment before it; null if neither.
+    1 if a credential's name stands directly before the value, assigned or not
+    (``Bearer 9f8e...``), and the value mixes letters and digits; 0 if the value
+    is a plain number or has the name of something harmless before it; null if
+    neither.
     """
-    named = F.col("before").rlike(_CREDENTIAL + r"[\"'`]?\s*(=|:|=>)\s*[\"'`]?$")
+    named = F.col("before").rlike(_CREDENTIAL + _SUFFIX + r"[\"'`]?\s*(=+|:|=>)?\s*[\"'`]?$")
     mixed = F.col("value").rlike("[A-Za-z]")
-    harmless = ~mixed | F.col("before").rlike(_HARMLESS) | ~F.col("before").rlike(r"[=:]\s*[\"'`]?$")
+    harmless = ~mixed | F.col("before").rlike(_HARMLESS)
     return findings.withColumn("label", F.when(named & mixed, 1.0).when(harmless, 0.0))
 
 
