@@ -1,7 +1,8 @@
 """Credentials in texts, told from harmless strings by a random forest.
 
-A scan lists every long run of key-like characters with a digit. Most are not
-secret: card and order numbers, checksums, file names, compound words. A forest
+A scan lists every long run of key-like characters with a digit, and what is
+assigned to a credential's name from eight characters on. Most are not secret:
+card and order numbers, checksums, file names, compound words. A forest
 trained on labelled findings removes those false positives. It sees how long a
 finding is, how its characters change from letters to digits and case to case,
 how much of it common words cover, whether it looks like a path, and which
@@ -28,6 +29,9 @@ _HARMLESS = r"(?i)(sha-?[0-9]+|md5|checksum|digest|commit|revision|uuid|card|ord
 _SUFFIX = r"([0-9]|[_-][A-Za-z0-9_-]{0,20})?"
 # a known name and its assignment at the start of a run, as in API_KEY=9f8e...; padding assigns nothing
 _LEADING_NAME = rf"^.{{0,40}}?({_CREDENTIAL}|{_HARMLESS}){_SUFFIX}=+(?=[^=]{_KEY}{{7}})"
+_ASSIGNED = rf"{_CREDENTIAL}{_SUFFIX}[\"'`]?\s*+(=+>?|:)\s*+"
+# in quotes a password may have any characters but white space and quotes
+_NAMED_FINDING = rf"{_ASSIGNED}([\"'`][^\s\"'`]{{8,}}+|{_KEY}{{8,}}+)"
 FEATURES = {
     "size": lambda: F.length("value"),
     "letter_share": lambda: _share("[A-Za-z]"),
@@ -62,13 +66,21 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """All findings: ``id``, ``text_key``, ``first``, ``end``, ``value`` and the characters ``before`` and ``after``.
 
     A known name that is assigned the value without a space is not part of it.
+    Where a value assigned to a credential's name overlaps a key-like run, it
+    takes the run's place.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    around = F.transform(_without_names(matches(F.col("text"), _FINDING), _LEADING_NAME), lambda span: F.struct(
+    around = F.transform("spans", lambda span: F.struct(
         span["first"].alias("first"), span["end"].alias("end"), span["value"].alias("value"),
         F.substring("text", F.greatest(span["first"] - context, F.lit(0)) + 1, F.least(span["first"], F.lit(context))).alias("before"),
         F.substring("text", span["end"] + 1, F.lit(context)).alias("after")))
+    runs = _without_names(matches(F.col("text"), _FINDING), _LEADING_NAME)
+    named = _without_names(matches(F.col("text"), _NAMED_FINDING), rf"^{_ASSIGNED}[\"'`]?")
+    rows = rows.withColumns({"runs": runs, "named": named})
+    other = F.filter("runs", lambda run: ~F.exists(
+        "named", lambda span: (run["first"] < span["end"]) & (run["end"] > span["first"])))
+    rows = rows.withColumn("spans", F.concat("named", other))
     return rows.select("id", F.xxhash64("text").alias("text_key"), F.explode(around).alias("found")).select(
         "id", "text_key", "found.*")
 
@@ -84,13 +96,16 @@ def label_by_context(findings: DataFrame) -> DataFrame:
     """Label findings by the name before them.
 
     1 if a credential's name stands directly before the value, assigned or not
-    (``Bearer 9f8e...``), and the value mixes letters and digits; 0 if the value
-    is a plain number or has the name of something harmless before it; null if
+    (``Bearer 9f8e...``), and the value mixes letters with digits or both cases;
+    0 if the value is a plain number, has the name of something harmless before
+    it or is a plain word without quotes (``password: required``); null if
     neither.
     """
     named = F.col("before").rlike(_CREDENTIAL + _SUFFIX + r"[\"'`]?\s*(=+|:|=>)?\s*[\"'`]?$")
-    mixed = F.col("value").rlike("[A-Za-z]")
-    harmless = ~mixed | F.col("before").rlike(_HARMLESS)
+    letters = F.col("value").rlike("[A-Za-z]")
+    mixed = letters & F.col("value").rlike("[0-9]|[a-z][A-Z]")
+    word = F.col("value").rlike("^([A-Z]?[a-z]+|[A-Z]+)$") & ~F.col("before").rlike("[\"'`]$")
+    harmless = ~letters & F.col("value").rlike("^[0-9+/_=-]+$") | F.col("before").rlike(_HARMLESS) | word
     return findings.withColumn("label", F.when(named & mixed, 1.0).when(harmless, 0.0))
 
 
