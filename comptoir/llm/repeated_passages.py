@@ -114,5 +114,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def documents_without_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages that repeat an earlier document."""
-    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents without the passages that repeat an earlier document.
+
+    Two whole sentences are enough: a passage copied from mid-sentence to
+    mid-sentence holds few of them.
+    """
+    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), least_sentences=2)
