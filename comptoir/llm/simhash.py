@@ -124,6 +124,13 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, spare: int = 2,
             .mapInPandas(compare, "a long, b long").distinct())
 
 
+def _with_components(entries: DataFrame) -> DataFrame:
+    """Entries of distinct ``fp`` with the ``component`` that their links put them in."""
+    groups = connected_components(link_fingerprints(entries), "a", "b")
+    return (entries.join(groups, entries["fp"] == groups["node"], "left")
+            .select(*(entries[name] for name in entries.columns), F.coalesce("component", "fp").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Every document's fingerprint and group.
@@ -138,10 +145,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = stored(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle).alias("fp")),
                     "fingerprints")
-    entries = prints.groupBy("fp").agg(F.min("id").alias("smallest"))
-    groups = connected_components(link_fingerprints(entries), "a", "b")
-    entries = (entries.join(groups, entries["fp"] == groups["node"], "left")
-               .select("fp", "smallest", F.coalesce("component", "fp").alias("component")))
+    entries = _with_components(prints.groupBy("fp").agg(F.min("id").alias("smallest")))
     named = entries.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = entries.join(named, "component").select("fp", "component_id")
     return prints.join(named, "fp").select(F.col("id").alias(id_column), "fp", "component_id")
@@ -154,12 +158,25 @@ def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Of every near-duplicate group, the document with the smallest id, with all its columns.
+    """Of every near-duplicate group, one row with all its columns.
 
-    Rows that repeat an id are one document. Rows without an id can't be told
-    apart and are all kept.
+    It is the one with the smallest id, rows without an id last, then the
+    smallest hash of its text, then of all its columns.
     """
-    kept = (near_duplicates(docs).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept")).distinct())
-    return (docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi")
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    text_key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    row_key = F.xxhash64(*(docs[name] for name, kind in docs.dtypes if "map<" not in kind))
+    place = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"),
+                     text_key.alias("text_key"), row_key.alias("row_key"))
+    prints = stored(docs.select(place.alias("place"), fingerprint(docs["text"]).alias("fp")), "fingerprints")
+    counted = prints.groupBy("fp", "place").agg(F.count(F.lit(1)).alias("copies"))
+    entries = stored(counted.groupBy("fp").agg(F.min(F.struct("place", "copies")).alias("first")), "first_rows")
+    kept = stored(_with_components(entries).groupBy("component").agg(F.min("first").alias("first"))
+                  .select("first.place.text_key", "first.place.row_key", "first.copies"), "kept_rows")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, (text_key == chosen["text_key"]) & (row_key == chosen["row_key"]), "left_semi")
+
+    # only rows that have exact repeats need to be moved to drop them
+    repeated = rows_of(kept.where("copies > 1")).select(F.struct("*").alias("row"), text_key.alias("text_key"), row_key.alias("row_key"))
+    return rows_of(kept.where("copies = 1")).unionByName(
+        repeated.dropDuplicates(["text_key", "row_key"]).select("row.*"))
