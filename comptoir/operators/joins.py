@@ -9,6 +9,8 @@ from comptoir.session import stored
 
 # rows of one key that a single task holds in comfort
 HOT_ROWS = 1_000_000
+# ids of some 20 bytes that every executor can hold a copy of
+IDS_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def bounded_broadcast(dimension: DataFrame, max_rows: int) -> DataFrame:

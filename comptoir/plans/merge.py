@@ -7,8 +7,8 @@ a feed line beats a loaded row, then the greater batch id and line number win,
 and loaded ties fall back to the greatest status, then amount.
 
 A merge appends only the feed's versions that are newer than the current ones,
-so it rewrites nothing: its cost follows the feed, apart from one pass over
-the table's keys. Merging the same feed again appends nothing, and a merge that
+so it rewrites nothing: its cost follows the feed, apart from one scan of the
+table's keys and arrival times, which keeps only the feed's sales. Merging the same feed again appends nothing, and a merge that
 failed half way can be run again.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comptoir.operators.dedup import latest_per_key
+from comptoir.operators.joins import IDS_BROADCAST_MAX_ROWS, bounded_broadcast
 from comptoir.session import new_run_dir, stored
 from comptoir.sources.feed import SALE_FIELDS, read_feed
 from comptoir.tables import PURCHASES_SCHEMA, read_table
@@ -53,9 +54,13 @@ def merge_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> int:
     arrived = (read_feed(feed, "DROPMALFORMED", keep=("batch_id", "line_no", "received_at"))
                .where(F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit("")))
                .select(*SALE_FIELDS, F.col("received_at").alias("loaded_at"), "batch_id", "line_no"))
-    known = current_versions(spark, table_path).select("sale_id", F.struct(*_ARRIVAL).alias("known"))
+    arrived = stored(latest_per_key(arrived, "sale_id", _ARRIVAL), "arrived_sales")
+    restated = bounded_broadcast(arrived.select("sale_id"), IDS_BROADCAST_MAX_ROWS)
+    known = (spark.read.schema(VERSIONS_SCHEMA).parquet(table_path).select("sale_id", *_ARRIVAL)
+             .join(restated, "sale_id", "left_semi")
+             .groupBy("sale_id").agg(F.max(F.struct(*_ARRIVAL)).alias("known")))
     newer = F.col("known").isNull() | (F.struct(*_ARRIVAL) > F.col("known"))
-    changes = stored(latest_per_key(arrived, "sale_id", _ARRIVAL).join(known, "sale_id", "left")
+    changes = stored(arrived.join(known, "sale_id", "left")
                      .where(newer).select(*VERSIONS_SCHEMA.names), "sales_changes")
     changed = changes.count()
     if changed:

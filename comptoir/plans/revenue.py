@@ -349,7 +349,8 @@ def region_category_mix(purchases: DataFrame, products: DataFrame) -> DataFrame:
     mix = (_with_category(purchases, products, "region", "amount")
            .groupBy("region", "category").agg(F.sum("amount").alias("revenue")))
     of_region = F.sum("revenue").over(Window.partitionBy("region"))
-    return mix.withColumn("share", ratio(F.col("revenue"), of_region))
+    # refunded or corrected regions can have a negative sum, which has shares as well
+    return mix.withColumn("share", F.when(of_region != 0, F.col("revenue").cast("double") / of_region))
 
 
 def region_category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:

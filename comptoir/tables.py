@@ -81,6 +81,15 @@ WEB_REFUNDS_SCHEMA = T.StructType([
     T.StructField("refund_amount", T.LongType()),
 ])
 
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SHOP_SCHEMAS = {
     "purchases": PURCHASES_SCHEMA,
     "shoppers": SHOPPERS_SCHEMA,
@@ -90,7 +99,8 @@ SHOP_SCHEMAS = {
 }
 
 TABLE_NAMES = tuple(SHOP_SCHEMAS)
-SCHEMAS = SHOP_SCHEMAS | {"web_sales": WEB_SALES_SCHEMA, "web_refunds": WEB_REFUNDS_SCHEMA}
+SCHEMAS = SHOP_SCHEMAS | {"web_sales": WEB_SALES_SCHEMA, "web_refunds": WEB_REFUNDS_SCHEMA,
+                          "events": EVENTS_SCHEMA}
 
 # The product catalogue is a fixed-size dimension (a few thousand rows that do
 # not grow with sales); joins may broadcast it once its row count is checked

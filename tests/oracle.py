@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("purchases", "shoppers", "products", "refunds", "purchase_feed")
+TABLES = ("purchases", "shoppers", "products", "refunds", "purchase_feed", "web_sales", "web_refunds", "events")
 
 
 def duckdb_rows(sql: str, data_dir: str, tables=TABLES):

@@ -278,3 +278,11 @@ def test_existence_label_never_matches_null_keys(spark):
     right = spark.createDataFrame([("a",), (None,), ("a",)], "k string")
     got = sorted((r.k or "", r.flag) for r in label_existence(left, right, "k", "flag").collect())
     assert got == [("", False), ("a", True), ("a", True), ("b", False)]
+
+
+def test_a_region_with_a_negative_sum_has_shares(spark):
+    purchases = sales(spark, [{"product_id": "P1", "region": "Kara", "amount": -10}, {"product_id": "P2", "region": "Kara", "amount": 4},
+                              {"product_id": "P1", "region": "Lome", "amount": 4}, {"product_id": "P2", "region": "Lome", "amount": -4}])
+    products = spark.createDataFrame([("P1", "A"), ("P2", "B")], "product_id string, category string")
+    got = {(row.region, row.category): row.share for row in revenue.region_category_mix(purchases, products).collect()}
+    assert got == {("Kara", "A"): 10 / 6, ("Kara", "B"): -4 / 6, ("Lome", "A"): None, ("Lome", "B"): None}

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from comptoir.plans import feed_jobs, reports
+from comptoir.sources.feed import HEADER, read_feed, read_feed_lenient
 from comptoir.tables import read_table
 from tests import feed_reference as ref
 from tests.oracle import assert_same_rows, normalise, spark_rows
@@ -145,3 +146,18 @@ def test_feed_reconciliation_matches_python(spark, sf001):
            for r in feed_jobs.feed_reconciliation_job(spark, sf001).collect()}
     assert got == expected
     assert any(v[1] > 0 for v in got.values())
+
+
+def test_lines_with_more_fields_than_the_parser_takes(spark):
+    commas = "," * 25_000
+    quoted = f'V2,2024-01-05,2024-01,C1,P1,"a{commas}""b""",1,5,livree'
+    lines = [HEADER, f"V1,2024-01-05{commas}", quoted, commas, f'V3,"{commas}"{commas}', "V4,2024-01-05,2024-01,C1,P1,Lome,1,5,livree"]
+    feed = spark.createDataFrame([(1, number, line) for number, line in enumerate(lines, 1)], "batch_id long, line_no int, line string")
+    kept = read_feed(feed, "PERMISSIVE", corrupt_column="corrupt").collect()
+    assert [row.sale_id for row in kept] == ["V1", "V2", None, "V3", "V4"]
+    assert [row.corrupt for row in kept] == [lines[1], None, commas, lines[4], None]
+    assert kept[0].sale_date is not None and kept[1].region == f'a{commas}"b"'
+    assert [row.sale_id for row in read_feed(feed, "DROPMALFORMED").collect()] == ["V2", "V4"]
+    with pytest.raises(Exception, match="Malformed CSV record"):
+        read_feed(feed, "FAILFAST").collect()
+    assert read_feed_lenient(feed).count() == 5
