@@ -6,7 +6,8 @@ card and order numbers, checksums, file names, compound words. A forest
 trained on labelled findings removes those false positives. It sees how long a
 finding is, how its characters change from letters to digits and case to case,
 how much of it common words cover, whether it looks like a path, and which
-words stand beside it.
+words stand beside it. A corpus labels few paths and identifiers by itself, so
+made-up ones are among the labelled findings.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.spans import matches, replace_spans
+from comptoir.operators.joins import join_dimension
 from comptoir.session import stored
 
 _KEY = "[A-Za-z0-9+/_=-]"
@@ -40,6 +42,7 @@ FEATURES = {
     "case_changes": lambda: _share(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"),
     "repeats": lambda: _share(r"(?<=(.))(?=\1)"),
     "path": lambda: F.regexp_count("value", F.lit("[/_=-]")) + F.col("before").rlike(r"[/\\.:]$").cast("int"),
+    "longest_part": lambda: F.array_max(F.transform(F.split("value", "[/_=-]+"), F.length)) / F.length("value"),
     "credential_before": lambda: F.col("before").rlike(_CREDENTIAL).cast("int"),
     "harmless_before": lambda: F.col("before").rlike(_HARMLESS).cast("int"),
     "assigned": lambda: F.col("before").rlike(r"[=:] ?[\"'`]?$").cast("int"),
@@ -81,7 +84,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     other = F.filter("runs", lambda run: ~F.exists(
         "named", lambda span: (run["first"] < span["end"]) & (run["end"] > span["first"])))
     rows = rows.withColumn("spans", F.concat("named", other))
-    return rows.select("id", F.xxhash64("text").alias("text_key"), F.explode(around).alias("found")).select(
+    return rows.select("id", F.md5("text").alias("text_key"), F.explode(around).alias("found")).select(
         "id", "text_key", "found.*")
 
 
@@ -109,13 +112,41 @@ def label_by_context(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", F.when(named & mixed, 1.0).when(harmless, 0.0))
 
 
+def look_alikes(spark: SparkSession, words: list[str], count: int = 3000) -> DataFrame:
+    """Made-up harmless findings, labelled 0: UUIDs, paths, file names, class names and times.
+
+    They are put together from ``words`` and hashed numbers, so every run makes
+    the same ones.
+    """
+    known = F.array(*map(F.lit, words or ["part", "main", "name", "test"]))
+    pick = lambda choices, place: F.element_at(choices, (F.pmod(F.xxhash64("id", F.lit(place)), F.size(choices)) + 1).cast("int"))
+    number = lambda place, low, high: F.lpad((F.pmod(F.xxhash64("id", F.lit(place)), F.lit(high - low + 1)) + low).cast("string"), len(str(high)), "0")
+    word = lambda place: pick(known, place)
+    year, month, day = number(1, 1990, 2039), number(2, 1, 12), number(3, 1, 28)
+    join = lambda sign, *parts: F.concat_ws(sign, *parts)
+    kinds = F.array(
+        F.regexp_replace(F.md5(F.col("id").cast("string")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        join("/", word(4), year, month, join("-", word(5), word(6), number(7, 0, 99))),
+        join("/", word(4), word(5), F.concat(word(6), number(7, 0, 9)), word(8)),
+        join("_", word(4), word(5), F.concat(year, month, day)),
+        join("-", word(4), word(5), number(6, 100, 999), word(7)),
+        F.concat(F.initcap(word(4)), F.initcap(word(5)), number(6, 1, 9), F.initcap(word(7))),
+        join("-", year, month, F.concat(day, F.lit("T"), number(4, 0, 23)), number(5, 0, 59), number(6, 0, 59)))
+    signs = lambda *choices: F.array(*map(F.lit, choices))
+    return spark.range(count).select(
+        pick(kinds, 0).alias("value"),
+        F.concat(F.lit(" "), word(9), pick(signs(" ", " ", ": ", ' "', "=", ".example/", " /"), 10)).alias("before"),
+        F.concat(pick(signs(" ", " ", ".", ",", '"', ".png", "/"), 11), word(12)).alias("after"), F.lit(0.0).alias("label"))
+
+
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_column: str = "doc_id",
                  text_column: str = "text", threshold: float = 0.5, sample_rows: int = 20_000,
                  trees: int = 20, seed: int = 5) -> DataFrame:
     """All findings with ``score``, the chance that they are secret, and ``is_secret``.
 
     ``labelled`` has ``value``, ``before``, ``after`` and ``label`` (1 or 0);
-    without it the findings are labelled by their context. At most
+    without it the findings are labelled by their context, and look-alikes are
+    added to them. At most
     ``sample_rows`` of them, chosen by hash, train the forest. If all labels
     are alike, that label is every finding's score; without labels nothing is
     secret. Null and empty texts have no findings; repeated rows have theirs
@@ -126,6 +157,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_column:
     sample = stored(known.where("label is not null").select("value", "before", "after", F.col("label").cast("double").alias("label"))
                     .distinct().orderBy(F.xxhash64("value", "before"), "value", "before", "after", "label").limit(sample_rows), "labelled_findings")
     words = common_words(docs, text_column)
+    if labelled is None:
+        sample = stored(sample.unionByName(look_alikes(docs.sparkSession, words)), "labelled_findings")
 
     def described(rows: DataFrame) -> DataFrame:
         covered = (F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(words, key=lambda word: (-len(word), word))), ""))
@@ -156,7 +189,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced by ``[secret]``; all rows and columns stay."""
     spans = F.collect_set(F.struct("first", "end", F.lit("[secret]").alias("instead")))
     found = stored(find_secrets(docs).where("is_secret").groupBy("text_key").agg(spans.alias("spans")), "secrets")
-    joined = docs.select(F.struct("*").alias("row"), F.col("text").alias("text")).join(
-        found, F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("text_key"), "left")
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.md5(F.coalesce("text", F.lit(""))).alias("text_key"))
+    joined = join_dimension(rows, found, "text_key", "left")
     cleaned = F.when(F.col("spans").isNull(), F.col("text")).otherwise(replace_spans(F.col("text"), F.col("spans")))
     return joined.select(*((cleaned if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns))
