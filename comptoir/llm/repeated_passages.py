@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import skew_aware_join
 from comptoir.session import stored
 
 # a sentence ends after its closing mark and white space, or with its line
@@ -63,19 +64,26 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 for text in part["text"]:
                     sentences = split_sentences(text)
                     plain = [sentence.strip().lower() for sentence in sentences]
-                    runs = sentence_runs(sentences, least_sentences, least_words)
-                    found += [(xxhash.xxh3_64_intdigest("\n".join(plain[a:b])), a, b) for a, b in runs]
+                    runs, seen = sorted(sentence_runs(sentences, least_sentences, least_words)), set()
+                    for a, b in runs:
+                        run = xxhash.xxh3_64_intdigest("\n".join(plain[a:b]))
+                        found.append((run, a, b, run in seen))
+                        seen.add(run)
                     counts.append(len(runs))
                 hashes = np.array([run[0] for run in found], np.uint64).view(np.int64)
                 yield pd.DataFrame({"run": hashes, "first": [run[1] for run in found], "end": [run[2] for run in found],
+                                    "again": [run[3] for run in found],
                                     "id": part["id"].repeat(counts).array, "text_key": part["text_key"].repeat(counts).array})
 
-    runs = stored(rows.mapInPandas(hash_all, f"run long, first int, end int, id {id_type}, text_key long"),
+    runs = stored(rows.mapInPandas(hash_all, f"run long, first int, end int, again boolean, id {id_type}, text_key long"),
                   "sentence_runs")
-    place = F.struct("id", "text_key", "first")
-    origins = (runs.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+    # what a document repeats from itself is settled; of each run it has one row left to compare
+    once = runs.where("not again")
+    place = F.struct("id", "text_key")
+    origins = (once.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
                .where("origin != latest").select("run", "origin"))
-    return (runs.join(origins, "run").where(place != F.col("origin"))
+    copied = skew_aware_join(once, origins, "run", "inner").where(place != F.col("origin"))
+    return (copied.select("id", "text_key", "first", "end").unionByName(runs.where("again").select("id", "text_key", "first", "end"))
             .groupBy("id", "text_key").agg(F.collect_set(F.struct("first", "end")).alias("runs")))
 
 

@@ -41,8 +41,27 @@ def test_given_pages(spark, odd_dir):
     want = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")).toPandas()
     assert sorted(zip(got["page_id"], got["payload_digest"], got["payload_bytes"])) == \
         sorted(zip(want["page_id"], want["digest"], want["bytes"]))
+    last = want[want["bytes"] >= 1000].groupby("digest")["page_id"].max()
+    target = {row.page_id: int(last[row.digest]) for row in want.itertuples() if row.bytes >= 1000 and last[row.digest] != row.page_id}
+    assert {row.page_id: row.refers_to for row in got.itertuples() if row.record_type == "revisit"} == target
+    assert got.loc[got["record_type"] == "response", "refers_to"].isna().all()
 
 
 def test_no_pages(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_page_of_many_pieces_and_a_record_beyond_any_piece(spark, scratch):
+    html = "<p>é, a long page</p>\n" * 1_000_000
+    write_archives(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string"), f"{scratch}/warc")
+    # an archive from elsewhere, with the same payload in one record
+    payload = html.encode()
+    Path(f"{scratch}/other").mkdir()
+    with gzip.open(f"{scratch}/other/a.warc.gz", "wb") as archive:
+        archive.write(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: %d\r\n\r\n" % len(payload))
+        archive.write(payload + b"\r\n\r\n")
+    for folder in ("warc", "other"):
+        rows = read_archives(spark, f"{scratch}/{folder}", chunk_bytes=1 << 20, keep_data=False).collect()
+        assert len(rows) > 20 and [row.chunk for row in rows] == list(range(len(rows)))
+        assert [(row.bytes_so_far, row.digest_so_far) for row in rows if row.last] == [(len(payload), hashlib.sha1(payload).hexdigest())]
