@@ -1,14 +1,19 @@
 """Approximate nearest neighbours with a forest of random-projection trees.
 
-Every tree halves its vectors again and again at the median of a random
-projection. A search walks all trees of a forest at once through one priority
-queue, always opening the branch whose worst margin so far is best, until it
-has gathered a set share of the forest's vectors; those are then ranked by
-their exact inner products.
-
-The vectors are dealt over forests of bounded size, and the queries meet each
-forest in blocks. Equal vectors are one entry with its smallest ids, which are
-all that a result of ``k`` neighbours can hold.
+Every tree halves the vectors again and again at the median of a random
+projection. All vectors are dealt to the leaves of every tree. A query walks
+all trees at once through one priority queue, always opening the branch whose
+worst margin so far is best, and is sent to the first leaves that it reaches.
+There its exact inner products with all vectors are ranked.
+
+How many leaves a query needs depends on the vectors: few where they form
+clusters, all of them where they have no structure. That number is measured on
+a sample, for a wanted recall. Once several trees would cost more than all
+leaves of one, one tree is searched completely, and the result is exact.
+
+Longer vectors have larger inner products, but trees compare directions. One
+more dimension therefore brings all vectors to the same length, which turns the
+largest inner product into the smallest angle.
 """
 
 from __future__ import annotations
@@ -23,54 +28,77 @@ from pyspark.sql import functions as F
 from comptoir.session import stored
 
 
+def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors, no longer than ``longest``, with one more dimension that gives all of them length 1."""
+    scaled = vectors / longest
+    rest = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1, keepdims=True)))
+    return np.hstack((scaled, rest)).astype(np.float32)
+
+
+def lift_queries(queries: np.ndarray) -> np.ndarray:
+    """Queries of length 1, without a share of the additional dimension."""
+    return np.hstack((queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1)))).astype(np.float32)
+
+
 class Forest:
-    """Random-projection trees over the rows of one array of unit vectors."""
-
-    def __init__(self, vectors: np.ndarray, trees: int, leaf_rows: int, seed: int = 11):
-        rng = np.random.default_rng(seed)
-        self.depth = max(0, int(np.ceil(np.log2(max(1, len(vectors)) / leaf_rows))))
-        inner = (1 << self.depth) - 1
-        self.planes = rng.standard_normal((trees, inner, vectors.shape[1])).astype(np.float32)
-        self.cuts = np.zeros((trees, inner), np.float32)
-        self.leaves: list[list[np.ndarray]] = []
+    """Random-projection trees of ``2 ** depth`` leaves, fitted to a sample of vectors."""
+
+    def __init__(self, sample: np.ndarray, trees: int, depth: int, seed: int = 11):
+        self.trees, self.depth, self.inner = trees, depth, (1 << depth) - 1
+        self.planes = np.random.default_rng(seed).standard_normal((trees, self.inner, sample.shape[1])).astype(np.float32)
+        self.cuts = np.zeros((trees, self.inner), np.float32)
         for tree in range(trees):
-            nodes = [np.arange(len(vectors))]
-            for node in range(inner):
-                rows = nodes[node]
-                along = vectors[rows] @ self.planes[tree, node]
-                order = np.argsort(along, kind="stable")
-                half = len(rows) // 2
-                self.cuts[tree, node] = along[order[half]] if len(rows) else 0
-                nodes += [rows[order[:half]], rows[order[half:]]]
-            self.leaves.append(nodes[inner:])
-
-    def margins(self, queries: np.ndarray) -> np.ndarray:
-        """How far each query lies beyond the cut of every inner node."""
-        trees, inner, size = self.planes.shape
-        along = queries @ self.planes.reshape(trees * inner, size).T
-        return along.reshape(len(queries), trees, inner) - self.cuts
-
-    def candidates(self, margins: np.ndarray, least: int, rows: int) -> np.ndarray:
-        """At least ``least`` of the ``rows`` vectors, from the most promising leaves of all trees."""
-        inner = margins.shape[1]
-        margin_of = margins.tolist()
-        queue = [(-np.inf, tree, 0) for tree in range(len(margin_of))]
-        found, count = np.zeros(rows, bool), 0
-        while queue and count < least:
-            worst, tree, node = heapq.heappop(queue)
-            if node >= inner:
-                found[self.leaves[tree][node - inner]] = True
-                count = np.count_nonzero(found)
-                continue
-            margin = margin_of[tree][node]
-            heapq.heappush(queue, (max(worst, margin), tree, 2 * node + 1))
-            heapq.heappush(queue, (max(worst, -margin), tree, 2 * node + 2))
-        return np.flatnonzero(found)
+            nodes = [np.arange(len(sample))]
+            for node in range(self.inner):
+                along = sample[nodes[node]] @ self.planes[tree, node]
+                self.cuts[tree, node] = np.median(along) if len(along) else 0
+                left = along < self.cuts[tree, node]
+                nodes += [nodes[node][left], nodes[node][~left]]
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector in every tree, numbered through all trees."""
+        leaves = np.zeros((len(vectors), self.trees), np.int64)
+        for tree in range(self.trees):
+            node = np.zeros(len(vectors), np.int64)
+            for _ in range(self.depth):
+                along = np.einsum("ij,ij->i", vectors, self.planes[tree, node])
+                node = 2 * node + 1 + (along >= self.cuts[tree, node])
+            leaves[:, tree] = node - self.inner + (tree << self.depth)
+        return leaves
+
+    def nearest_leaves(self, queries: np.ndarray, count: int) -> list[list[int]]:
+        """The first ``count`` leaves that each query reaches, most promising first."""
+        along = queries @ self.planes.reshape(-1, self.planes.shape[2]).T
+        margins = along.reshape(len(queries), self.trees, self.inner) - self.cuts
+        result = []
+        for margin_of in margins.tolist():
+            queue, found = [(-np.inf, tree, 0) for tree in range(self.trees)], []
+            while queue and len(found) < count:
+                worst, tree, node = heapq.heappop(queue)
+                if node >= self.inner:
+                    found.append(node - self.inner + (tree << self.depth))
+                    continue
+                margin = margin_of[tree][node]
+                heapq.heappush(queue, (max(worst, margin), tree, 2 * node + 1))
+                heapq.heappush(queue, (max(worst, -margin), tree, 2 * node + 2))
+            result.append(found)
+        return result
+
+
+def leaves_needed(forest: Forest, sample: np.ndarray, lifted: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
+    """How many leaves must be searched to find ``recall`` of the sample's ``k`` nearest vectors on average."""
+    order = np.argsort(-(queries @ sample.T), axis=1)[:, :k]
+    reached = np.empty((len(queries), forest.trees << forest.depth), np.int64)
+    for row, leaves in enumerate(forest.nearest_leaves(lift_queries(queries), reached.shape[1])):
+        reached[row, leaves] = np.arange(1, len(leaves) + 1)
+    # a vector is found with the first of its leaves
+    found_after = np.take_along_axis(reached[:, None, :], forest.leaves_of(lifted)[order], axis=2).min(axis=2)
+    return int(np.quantile(found_after, recall, method="higher"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vector_column: str, k: int = 20,
-                    trees: int = 4, leaf_rows: int = 256, searched: float = 0.8, forest_rows: int = 8192,
-                    block_rows: int = 1024) -> DataFrame:
+                    trees: int = 3, recall: float = 0.95, leaf_rows: int = 2048, sample_rows: int = 16_384,
+                    group_rows: int = 8192, seed: int = 11) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries`` by inner product.
 
     Both tables have ``id_column`` and ``vector_column``. Returns ``query_id``,
@@ -80,9 +108,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vect
     components, take no part; nor do rows without an id. Rows repeated with
     the same id count once.
 
-    ``searched`` is the share of each forest whose scores are computed. On
-    vectors without any structure neighbours can be anywhere and recall follows
-    that share; clustered vectors need far less.
+    The trees are fitted to ``sample_rows`` vectors, chosen by hash, and all
+    vectors are indexed. The sample also tells how many leaves give ``recall``;
+    1.0 searches everything. Leaves hold about ``leaf_rows`` vectors, or more
+    where the sample is too small for more leaves; a task compares at most
+    ``group_rows`` vectors with as many queries.
     """
     def usable(rows: DataFrame) -> DataFrame:
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -90,49 +120,78 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vect
                 .where(F.col("id").isNotNull() & sound & F.exists("vector", lambda x: x != 0)))
 
     rows = usable(vectors)
+    id_type = rows.schema["id"].dataType.simpleString()
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = common["size"] if common else 0
+    # equal vectors are one entry with its smallest ids, which are all that a result can hold
     by_id = Window.partitionBy("vector").orderBy("id")
     entries = stored(rows.where(F.size("vector") == size).distinct().withColumn("place", F.row_number().over(by_id))
                      .where(F.col("place") <= k + 1).groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")),
                      "vector_entries")
-    forests = entries.count() // forest_rows + 1
-    asked = usable(queries).where(F.size("vector") == size).distinct()
-    blocks = asked.count() // block_rows + 1
-    entries = (entries.withColumn("forest", F.pmod(F.xxhash64("vector"), F.lit(forests)))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-             .withColumn("forest", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(forests - 1).cast("long")))))
-
-    def search(questions: pd.DataFrame, indexed: pd.DataFrame) -> pd.DataFrame:
+    asked = stored(usable(queries).where(F.size("vector") == size).distinct(), "vector_queries")
+
+    def sampled(table: DataFrame, count: int) -> np.ndarray:
+        chosen = table.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(count).toPandas()["vector"]
+        return np.stack(chosen) if len(chosen) else np.zeros((0, max(size, 1)))
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    count, longest = entries.agg(F.count(F.lit(1)), F.max(length)).first()
+    longest = longest or 1.0
+    sample, questions = sampled(entries, sample_rows), sampled(asked, 256)
+    # a leaf needs some vectors of the sample to have a meaningful cut
+    depth = max(0, int(np.ceil(np.log2(max(1, min(count / leaf_rows, len(sample) / 16))))))
+    lifted = lift(sample, longest)
+    forest = Forest(lifted, trees, depth, seed)
+    needed = 1 << depth
+    if recall < 1 and len(questions) and len(sample) > k:
+        needed = leaves_needed(forest, sample, lifted, questions, k, recall)
+    if needed >= 1 << depth:
+        forest, needed = Forest(lifted, 1, depth, seed), 1 << depth
+
+    @F.pandas_udf("array<long>")
+    def leaves_of(batch: pd.Series) -> pd.Series:
+        return pd.Series(list(forest.leaves_of(lift(np.stack(batch), longest))), dtype=object) if len(batch) else pd.Series([], dtype=object)
+
+    @F.pandas_udf("array<long>")
+    def nearest_leaves(batch: pd.Series) -> pd.Series:
+        return pd.Series(forest.nearest_leaves(lift_queries(np.stack(batch)), needed) if len(batch) else [], dtype=object)
+
+    dealt = stored(entries.withColumn("leaf", F.explode(leaves_of("vector"))), "dealt_vectors")
+    sent = stored(asked.withColumn("leaf", F.explode(nearest_leaves("vector"))), "dealt_queries")
+    # one row per leaf: into how many groups its vectors and its queries are cut
+    groups = lambda table, name: table.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias(name))
+    leaves = F.broadcast(stored(groups(dealt, "pieces").join(groups(sent, "blocks"), "leaf"), "searched_leaves"))
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    dealt = (dealt.join(leaves, "leaf").withColumn("piece", F.pmod(F.xxhash64("vector"), F.col("pieces")).cast("int"))
+             .withColumn("block", every("blocks")).drop("pieces", "blocks"))
+    sent = (sent.join(leaves, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("piece", every("pieces")).drop("pieces", "blocks"))
+
+    def search(asking: pd.DataFrame, indexed: pd.DataFrame) -> pd.DataFrame:
         result = []
-        if len(questions) and len(indexed):
-            # one order whatever the shuffle delivers, so reruns build the same trees
-            indexed = indexed.assign(first=[ids[0] for ids in indexed["ids"]]).sort_values("first")
+        if len(asking) and len(indexed):
             points, ids = np.stack(indexed["vector"]), indexed["ids"].tolist()
-            lead = indexed["first"].to_numpy()
-            lengths = np.linalg.norm(points, axis=1)
-            forest = Forest((points / lengths[:, None]).astype(np.float32), trees, leaf_rows)
-            # single precision rules out most candidates; its error is far below this margin
-            rough, slack = points.astype(np.float32), 1e-5 * lengths.max()
-            asked_for = np.stack(questions["vector"])
-            margins = forest.margins((asked_for / np.linalg.norm(asked_for, axis=1, keepdims=True)).astype(np.float32))
-            for query, vector, margin in zip(questions["id"], asked_for, margins):
-                near = forest.candidates(margin, int(np.ceil(searched * len(points))), len(points))
-                if len(near) > k + 1:
-                    scores = rough[near] @ vector.astype(np.float32)
-                    near = near[scores >= np.partition(scores, -k - 1)[-k - 1] - slack * np.linalg.norm(vector)]
-                scores = points[near] @ vector
-                best = np.lexsort((lead[near], -scores))[:k + 1]
-                found = sorted((-scores[at], other) for at in best for other in ids[near[at]] if other != query)[:k]
-                result += [(query, other, -score) for score, other in found]
+            lead = np.array([own[0] for own in ids])
+            asked_for, names = np.stack(asking["vector"]), asking["id"].tolist()
+            for begin in range(0, len(names), 512):
+                rough = asked_for[begin:begin + 512] @ points.T
+                for scores, vector, query in zip(rough, asked_for[begin:begin + 512], names[begin:begin + 512]):
+                    near = np.arange(len(points))
+                    if len(near) > k + 1:
+                        # sums of products in another order differ in their last bits
+                        slack = 1e-12 * longest * np.linalg.norm(vector)
+                        near = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1] - slack)
+                    exact = (points[near] * vector).sum(axis=1)
+                    best = np.lexsort((lead[near], -exact))[:k + 1]
+                    found = sorted((-exact[at], other) for at in best for other in ids[near[at]] if other != query)[:k]
+                    result += [(query, other, -score) for score, other in found]
         return pd.DataFrame(result, columns=["query_id", "id", "score"])
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    found = asked.groupBy("forest", "block").cogroup(entries.groupBy("forest", "block")).applyInPandas(
-        search, f"query_id {id_type}, id {id_type}, score double")
+    keys = ["leaf", "piece", "block"]
+    found = sent.groupBy(keys).cogroup(dealt.groupBy(keys)).applyInPandas(search, f"query_id {id_type}, id {id_type}, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    # trees find the same neighbour again, with the same score
+    return (found.distinct().withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pytest
 
-from comptoir.llm.neighbours import nearest_embeddings_job, nearest_vectors
+from comptoir.llm import neighbours
+from comptoir.llm.neighbours import leaves_needed, nearest_embeddings_job, nearest_vectors
 from tests.conftest import data_root
 
 
@@ -35,7 +38,7 @@ def test_copies_odd_vectors_and_full_search(spark):
            (504, [float("inf"), 1.0, 1.0, 1.0], "z"), (505, [1.0], "z"), (506, [], "z"), (None, [1.0] * 4, "z"), rows[0]]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, rank string")
     found = nearest_vectors(frame, frame.where("vec_id % 20 = 0 or vec_id > 499"), "vec_id", "embedding", k=7,
-                            searched=1.0, forest_rows=30, block_rows=5, leaf_rows=4).toPandas()
+                            recall=1.0, group_rows=30, leaf_rows=4).toPandas()
     ids, vectors = [row[0] for row in rows], np.array([row[1] for row in rows])
     for query, want in brute_force(ids, vectors, [i for i in ids if i % 20 == 0], 7):
         got = found[found["query_id"] == query].sort_values("rank")
@@ -43,3 +46,31 @@ def test_copies_odd_vectors_and_full_search(spark):
         assert np.allclose(got["score"], [score for _, score in want])
     assert found["query_id"].max() < 400
     assert nearest_vectors(frame.limit(0), frame, "vec_id", "embedding").count() == 0
+
+
+def recall_of(frame, vectors, k=10, **options):
+    found = nearest_vectors(frame, frame.where("vec_id % 20 = 0"), "vec_id", "embedding", k=k, **options).toPandas()
+    want = {(query, other) for query, near in brute_force(list(range(len(vectors))), vectors, range(0, len(vectors), 20), k) for other, _ in near}
+    return len(want & set(zip(found["query_id"], found["vec_id"]))) / len(want)
+
+
+@pytest.mark.parametrize("lengths", ["equal", "unequal"])
+def test_recall_on_clusters_with_a_small_share_of_leaves(spark, lengths, monkeypatch):
+    rng = np.random.default_rng(5)
+    shares = []
+
+    def watched(forest, *rest):
+        leaves = leaves_needed(forest, *rest)
+        shares.append(leaves / (1 << forest.depth))
+        return leaves
+
+    monkeypatch.setattr(neighbours, "leaves_needed", watched)
+    for count in (2000, 8000):
+        centres = rng.standard_normal((count // 40, 16)) * 3
+        vectors = centres[rng.integers(len(centres), size=count)] + rng.standard_normal((count, 16)) * 0.3
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        if lengths == "unequal":
+            vectors *= rng.uniform(0.5, 2, (count, 1))
+        frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(count), "embedding": vectors.tolist()}))
+        assert recall_of(frame, vectors, leaf_rows=64) >= 0.9
+    assert shares[1] < shares[0] < 1
