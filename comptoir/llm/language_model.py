@@ -40,16 +40,33 @@ def pack(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Bytes of ascending keys, as their steps: the first bytes of these are zero, as keys lie close."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
 def unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     places = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
+def spare_bytes(characters: int) -> int:
+    """How many bytes n-gram hashes can do without in a corpus of that size.
+
+    What is left tells n-grams apart but for one in 100,000, at any size.
+    """
+    return max(0, 64 - 17 - characters.bit_length()) // 8
+
+
 class BlockGrams:
-    """All n-grams of a block of texts, each distinct one numbered in hash order."""
+    """All n-grams of a block of texts, each distinct one numbered in hash order.
+
+    Hashes of single words are whole; of longer n-grams the last ``spare``
+    bytes are zero.
+    """
 
-    def __init__(self, texts: list[str | None], order: int):
+    def __init__(self, texts: list[str | None], order: int, spare: int = 0):
         words, offsets = hash_words(texts, WHITE_SPACE)
         self.words = np.insert(words, offsets[1:], END)
         self.ends = offsets[1:] + np.arange(len(texts))
@@ -61,7 +78,8 @@ class BlockGrams:
         for length in range(1, order + 1):
             runs = hash_runs(padded[order - length:], length)
             # the lowest bit tells single words from longer n-grams
-            hashes.append((runs & ~np.uint64(1)) | np.uint64(length == 1))
+            dropped = np.uint64(1 if length == 1 else (1 << max(1, 8 * spare)) - 1)
+            hashes.append((runs & ~dropped) | np.uint64(length == 1))
             valid.append(since_end + 2 >= length)
         everything = np.concatenate([grams[ok] for grams, ok in zip(hashes, valid)])
         self.keys, number = np.unique(everything, return_inverse=True)
@@ -134,7 +152,7 @@ class BackoffAutomaton:
 
 
 def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: Column,
-                order: int = 2, prior: float = 200.0, block_chars: int = 8_000_000) -> DataFrame:
+                order: int = 3, prior: float = 200.0, block_chars: int = 8_000_000) -> DataFrame:
     """Score every whole text under a model of the texts marked ``learn_from``.
 
     One row per input row: ``id_column``, ``learned_from``, ``n_tokens`` (words
@@ -152,21 +170,21 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
                        F.coalesce(learn_from, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    blocks = -(-size // block_chars)
+    blocks, spare = -(-size // block_chars), spare_bytes(size)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def ask(texts: pd.DataFrame) -> pd.DataFrame:
-        grams = BlockGrams(texts["text"].tolist(), order)
+        grams = BlockGrams(texts["text"].tolist(), order, spare)
         counts = grams.counts(texts["learn"].to_numpy(bool))
         # as many ranges as blocks, of equal width; the keys are in order
         ranges, begins = np.unique((grams.keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32),
                                    return_index=True)
         return pd.DataFrame({"range": ranges.astype(np.int64), "block": texts["block"].iloc[0],
-                             "keys": [pack(part) for part in np.split(grams.keys, begins[1:])],
+                             "keys": [pack_keys(part) for part in np.split(grams.keys, begins[1:])],
                              "counts": [pack(part) for part in np.split(counts, begins[1:])]})
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack(data, np.uint64) for data in asked["keys"]]
+        keys = [np.cumsum(unpack(data, np.uint64), dtype=np.uint64) for data in asked["keys"]]
         distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, number, np.concatenate([unpack(data, np.int64) for data in asked["counts"]]))
@@ -180,7 +198,7 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("range")
-        grams = BlockGrams(texts["text"].tolist(), order)
+        grams = BlockGrams(texts["text"].tolist(), order, spare)
         counts = np.concatenate([unpack(data, np.int64) for data in answers["counts"]])
         words = grams.numbers[0]
         automaton = BackoffAutomaton(grams, counts, total, distinct, prior)
