@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,34 +37,39 @@ END = np.uint64(0x5EED0FE4D0F7E871)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes of an integer array, like places together: sorted or small values compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed bytes of an integer array, like places together: small values take little room."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size, data = np.dtype(kind).itemsize, zstandard.decompress(data)
+    places = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Bytes of ascending keys, as their steps: the first bytes of these are zero, as keys lie close."""
+    """Bytes of ascending keys, as the small steps between them."""
     return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    places = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
-    return np.ascontiguousarray(places.T).view(kind).ravel()
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
-def spare_bytes(characters: int) -> int:
-    """How many bytes n-gram hashes can do without in a corpus of that size.
+def spare_bits(characters: int) -> int:
+    """How many bits the hashes of longer n-grams can do without in a corpus of that size.
 
-    What is left tells n-grams apart but for one in 100,000, at any size.
+    What is left tells them apart but for one in thousands, at any size.
     """
-    return max(0, 64 - 17 - characters.bit_length()) // 8
+    return max(0, 64 - 12 - characters.bit_length())
 
 
 class BlockGrams:
-    """All n-grams of a block of texts, each distinct one numbered in hash order.
+    """All n-grams of a block of texts, each distinct one with a number.
 
-    Hashes of single words are whole; of longer n-grams the last ``spare``
-    bytes are zero.
+    ``keys`` has the hashes of single words, then those of longer n-grams
+    without their last ``spare`` bits. Both ascend, and their places are the
+    numbers.
     """
 
     def __init__(self, texts: list[str | None], order: int, spare: int = 0):
@@ -77,24 +83,24 @@ class BlockGrams:
         hashes, valid = [], []
         for length in range(1, order + 1):
             runs = hash_runs(padded[order - length:], length)
-            # the lowest bit tells single words from longer n-grams
-            dropped = np.uint64(1 if length == 1 else (1 << max(1, 8 * spare)) - 1)
-            hashes.append((runs & ~dropped) | np.uint64(length == 1))
+            hashes.append(runs)
             valid.append(since_end + 2 >= length)
-        everything = np.concatenate([grams[ok] for grams, ok in zip(hashes, valid)])
-        self.keys, number = np.unique(everything, return_inverse=True)
+        longer = [grams[ok] >> np.uint64(spare) for grams, ok in zip(hashes[1:], valid[1:])]
+        words, word_number = np.unique(hashes[0], return_inverse=True)
+        grams, number = np.unique(np.concatenate([*longer, np.empty(0, np.uint64)]), return_inverse=True)
+        self.keys, self.size = (words, grams), len(words) + len(grams)
         # per length: the number of the n-gram that ends at each word, or -1
-        self.numbers, at = [], 0
-        for ok in valid:
+        self.numbers, at = [word_number], 0
+        for ok in valid[1:]:
             found = np.full(len(ok), -1)
-            found[ok] = number[at:at + ok.sum()]
+            found[ok] = number[at:at + ok.sum()] + len(words)
             at += ok.sum()
             self.numbers.append(found)
 
     def counts(self, counted: np.ndarray) -> np.ndarray:
         """How often each distinct n-gram occurs in the texts marked ``counted``."""
         of_word = np.repeat(counted, self.lengths)
-        return sum(np.bincount(found[of_word & (found >= 0)], minlength=len(self.keys))
+        return sum(np.bincount(found[of_word & (found >= 0)], minlength=self.size)
                    for found in self.numbers).astype(np.int64)
 
 
@@ -152,7 +158,7 @@ class BackoffAutomaton:
 
 
 def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: Column,
-                order: int = 3, prior: float = 200.0, block_chars: int = 8_000_000) -> DataFrame:
+                order: int = 3, prior: float = 200.0, block_chars: int = 3_000_000) -> DataFrame:
     """Score every whole text under a model of the texts marked ``learn_from``.
 
     One row per input row: ``id_column``, ``learned_from``, ``n_tokens`` (words
@@ -170,34 +176,38 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
                        F.coalesce(learn_from, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    blocks, spare = -(-size // block_chars), spare_bytes(size)
+    blocks, spare = -(-size // block_chars), spare_bits(size)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def ask(texts: pd.DataFrame) -> pd.DataFrame:
         grams = BlockGrams(texts["text"].tolist(), order, spare)
         counts = grams.counts(texts["learn"].to_numpy(bool))
-        # as many ranges as blocks, of equal width; the keys are in order
-        ranges, begins = np.unique((grams.keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32),
-                                   return_index=True)
-        return pd.DataFrame({"range": ranges.astype(np.int64), "block": texts["block"].iloc[0],
-                             "keys": [pack_keys(part) for part in np.split(grams.keys, begins[1:])],
-                             "counts": [pack(part) for part in np.split(counts, begins[1:])]})
+        rows, begin = [], 0
+        for longer, keys in enumerate(grams.keys):
+            # as many ranges as blocks, of equal width; the keys are in order
+            high = (keys << np.uint64(spare if longer else 0)) >> np.uint64(32)
+            ranges, begins = np.unique(high * np.uint64(blocks) >> np.uint64(32), return_index=True)
+            of_keys = counts[begin:begin + len(keys)]
+            rows.append(pd.DataFrame({"range": ranges.astype(np.int64), "block": texts["block"].iloc[0], "longer": bool(longer),
+                                      "keys": [pack_keys(part) for part in np.split(keys, begins[1:]) if len(keys)],
+                                      "counts": [pack(part) for part in np.split(of_keys, begins[1:]) if len(keys)]}))
+            begin += len(keys)
+        return pd.concat(rows)
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpack(data, np.uint64), dtype=np.uint64) for data in asked["keys"]]
+        keys = [unpack_keys(data) for data in asked["keys"]]
         distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, number, np.concatenate([unpack(data, np.int64) for data in asked["counts"]]))
-        words = totals[(distinct & np.uint64(1)).astype(bool)]
         ends = np.cumsum([len(part) for part in keys])[:-1]
         # the range's own sums stand in its first row
-        first = np.arange(len(asked)) == 0
-        return pd.DataFrame({"range": asked["range"], "block": asked["block"],
+        first = (np.arange(len(asked)) == 0) & ~asked["longer"].to_numpy(bool)
+        return pd.DataFrame({"range": asked["range"], "block": asked["block"], "longer": asked["longer"],
                              "counts": [pack(part) for part in np.split(totals[number], ends)],
-                             "tokens": words.sum() * first, "known": (words > 0).sum() * first})
+                             "tokens": totals.sum() * first, "known": (totals > 0).sum() * first})
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("range")
+        answers = answers.sort_values(["longer", "range"])
         grams = BlockGrams(texts["text"].tolist(), order, spare)
         counts = np.concatenate([unpack(data, np.int64) for data in answers["counts"]])
         words = grams.numbers[0]
@@ -209,11 +219,11 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn_from: C
                              "train_tokens": total, "base_score": np.add.reduceat(base, begins),
                              "score": automaton.score()})
 
-    asked = rows.groupBy("block").applyInPandas(ask, "range int, block int, keys binary, counts binary")
-    answered = stored(asked.groupBy("range").applyInPandas(
-        answer, "range int, block int, counts binary, tokens long, known long"), "ngram_counts")
+    asked = rows.groupBy("block").applyInPandas(ask, "range int, block int, longer boolean, keys binary, counts binary")
+    answered = stored(asked.groupBy("range", "longer").applyInPandas(
+        answer, "range int, block int, longer boolean, counts binary, tokens long, known long"), "ngram_counts")
     total, distinct = answered.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
-    answered = answered.select("range", "block", "counts")
+    answered = answered.select("range", "block", "longer", "counts")
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.groupBy("block").cogroup(answered.groupBy("block")).applyInPandas(
         score, f"id {id_type}, learned_from boolean, n_tokens long, n_known long, train_tokens long, "
