@@ -2,8 +2,8 @@
 
 The mart lives in one folder as two tables that only ever grow:
 
-* ``sales``: every version of a sale that was current once, in the folder of
-  the month of its sale date. A sale that moves to another month leaves a row
+* ``sales``: the stored sales table, with every version of a sale that was
+  current once, in the folder of the month of its sale date. A sale that moves to another month leaves a row
   with ``present = false`` behind, so a month's folder is all it takes to
   compute the month.
 * ``months``: one row per month and round in which it was computed, with its
@@ -22,15 +22,18 @@ from pyspark.sql import types as T
 
 from comptoir.operators.dedup import latest_per_key
 from comptoir.operators.joins import IDS_BROADCAST_MAX_ROWS, bounded_broadcast, join_dimension
+from comptoir.plans.merge import VERSIONS_SCHEMA
 from comptoir.plans.quality import SALE_VERSION_PRIORITY
 from comptoir.plans.reports import DELIVERED
 from comptoir.session import new_run_dir, read_if_written, stored
 from comptoir.tables import PURCHASES_SCHEMA, read_table
 
-# a sale's versions in order: the greatest one is current
-_VERSION = (*SALE_VERSION_PRIORITY, *[name for name in PURCHASES_SCHEMA.names
-                                      if name != "sale_id" and name not in SALE_VERSION_PRIORITY])
-_SALES_SCHEMA = T.StructType([*PURCHASES_SCHEMA.fields, T.StructField("present", T.BooleanType()),
+# a sale's versions in order: the greatest one is current. At equal load time a
+# line of a received file beats a stored row, then the later file and line count.
+_FILE_LINE = ("batch_id", "line_no")
+_VERSION = ("loaded_at", *_FILE_LINE, *[name for name in SALE_VERSION_PRIORITY if name != "loaded_at"],
+            *[name for name in PURCHASES_SCHEMA.names if name != "sale_id" and name not in SALE_VERSION_PRIORITY])
+_SALES_SCHEMA = T.StructType([*VERSIONS_SCHEMA.fields, T.StructField("present", T.BooleanType()),
                               T.StructField("round", T.IntegerType()), T.StructField("sale_month", T.StringType())])
 _MONTHS_SCHEMA = T.StructType([
     T.StructField("sale_month", T.StringType()), T.StructField("round", T.IntegerType()),
@@ -57,7 +60,7 @@ def _add_changed_sales(sales: DataFrame, arrived: DataFrame, path: str, number:
     changed = (newest.join(known, "sale_id", "left")
                .where(F.col("known").isNull() | (F.col("version") > F.col("known.version")))
                .select("sale_id", "version.*", F.explode(places).alias("place"))
-               .select(*PURCHASES_SCHEMA.names, "place.present", F.lit(number).alias("round"), "place.sale_month"))
+               .select(*VERSIONS_SCHEMA.names, "place.present", F.lit(number).alias("round"), "place.sale_month"))
     changed.write.mode("append").partitionBy("round", "sale_month").parquet(path)
 
 
@@ -65,8 +68,13 @@ def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products
     """Take newly arrived sales rows into the mart at ``mart_dir``; returns how many months changed.
 
     Rows may repeat and come in any order; of each sale the greatest version
-    (latest load, then greatest status and amount) stays current.
+    (latest load, then greatest status and amount) stays current. Lines of
+    received files also have ``batch_id`` and ``line_no``, which decide between
+    equal load times.
     """
+    for name in _FILE_LINE:
+        if name not in arrived.columns:
+            arrived = arrived.withColumn(name, F.lit(None).cast(VERSIONS_SCHEMA[name].dataType))
     sales_path, months_path = f"{mart_dir}/sales", f"{mart_dir}/months"
     sales = read_if_written(spark, sales_path, _SALES_SCHEMA)
     finished = _last_round(read_if_written(spark, months_path, _MONTHS_SCHEMA))
@@ -96,6 +104,13 @@ def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products
     return len(months)
 
 
+def read_sales(spark: SparkSession, mart_dir: str) -> DataFrame:
+    """The stored sales table as it stands: the current version of every sale."""
+    version = F.struct(*_VERSION)
+    return (read_if_written(spark, f"{mart_dir}/sales", _SALES_SCHEMA).where("present")
+            .groupBy("sale_id").agg(F.max(version).alias("version")).select("sale_id", "version.*").select(*PURCHASES_SCHEMA.names))
+
+
 def read_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
     """The mart as it stands: one row per sale month, region and category with current sales."""
     months = latest_per_key(read_if_written(spark, f"{mart_dir}/months", _MONTHS_SCHEMA), "sale_month", ("round",))

@@ -7,7 +7,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.plans import history, mart, period_buyers
+from comptoir.plans import feed_jobs, history, mart, merge, nightly, period_buyers
+from comptoir.sources.feed import read_feed
 from comptoir.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -114,3 +115,29 @@ def test_buyers_of_chosen_periods_from_summaries_added_twice(spark, scratch):
            for row in period_buyers.distinct_buyers_by_period(spark.read.parquet(scratch), asked).collect()}
     expected = {period: len({who for _, day, who in rows if who and period[0] <= day <= period[1]}) for period in asked}
     assert {period: round(value) for period, value in got.items()} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_files_load_alike_one_by_one_at_once_or_again(spark, scratch, folder):
+    data_dir = os.path.join(data_root(), folder)
+    purchases, products, feed = (read_table(spark, data_dir, name) for name in ("purchases", "products", "purchase_feed"))
+    resent = feed_jobs.resent_feed_files(feed)
+    arrivals = [row[0] for row in feed.select("received_at").distinct().orderBy("received_at").collect()]
+    results = []
+    for name, stops in (("at once", arrivals[-1:]), ("in steps", [arrivals[len(arrivals) // 3], arrivals[len(arrivals) // 2], arrivals[-1]])):
+        store = f"{scratch}/{name}"
+        mart.apply_sales(spark, store, purchases, products)
+        for stop in stops:
+            assert nightly.load_received_files(spark, store, feed.where(F.col("received_at") <= F.lit(stop)), products) > 0
+        assert nightly.load_received_files(spark, store, feed, products) == 0
+        results.append([sorted(map(str, table.collect())) for table in (
+            mart.read_mart(spark, store), nightly.read_quarantine(spark, store), mart.read_sales(spark, store))])
+    assert results[0] == results[1] and all(results[0])
+
+    # the same sales as merging the files that are no repeats
+    table = f"{scratch}/merged"
+    merge.create_sales_table(purchases, table)
+    merge.merge_feed(spark, table, feed.join(resent, "batch_id", "left_anti"))
+    assert sorted(map(str, merge.read_sales_table(spark, table).collect())) == results[0][2]
+    parsed = read_feed(feed.join(resent, "batch_id", "left_anti"), corrupt_column="corrupt")
+    assert parsed.where("corrupt is not null or coalesce(sale_id, '') = ''").count() == len(results[0][1])
