@@ -66,9 +66,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set does it fall back to a folder under the SQL
-    warehouse, which is shared storage on a cluster, and register it as the
-    checkpoint folder.
+    Where neither is set, a local session uses a folder under the SQL
+    warehouse; on a cluster that could lie on one machine only, so it is an
+    error.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -80,6 +80,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{warehouse}/_comptoir_checkpoints"
     context.setCheckpointDir(fallback)
