@@ -117,18 +117,20 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def by_text_prefix(texts: DataFrame, range_bytes: int) -> DataFrame:
-    """Range-partition rows of ``text`` and ``size`` by prefixes that at most ``range_bytes`` share.
+    """Range-partition rows of ``text`` and ``size`` by prefixes that few enough texts share.
 
-    Prefixes start short and grow only where too many texts share one. At most
-    total size / ``range_bytes`` prefixes are that common, which bounds what is
-    broadcast. Copies of one text always stay together.
+    Prefixes start short and grow only where texts of more than ``range_bytes``,
+    or of a 64th of everything, share one. That is the case for so few prefixes
+    at a time that they can be broadcast. Copies of one text always stay
+    together.
     """
     total = texts.agg(F.sum("size")).first()[0] or 0
+    crowd = min(range_bytes, max(total // 64, 1 << 20))
     length = _FIRST_PREFIX
     texts = texts.withColumn("prefix", F.substring("text", 1, length)).withColumn("open", F.lit(True))
     while True:
         shared = texts.where("open").groupBy("prefix").agg(F.sum("size").alias("bytes"), F.max("size").alias("longest"))
-        crowded = stored(shared.where((F.col("bytes") > range_bytes) & (F.col("longest") > length))
+        crowded = stored(shared.where((F.col("bytes") > crowd) & (F.col("longest") > length))
                          .select(F.col("prefix").alias("crowded")), "crowded_prefixes")
         if crowded.isEmpty():
             ranges = int(total // range_bytes) + 1
