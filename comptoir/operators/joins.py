@@ -58,7 +58,7 @@ def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_ROWS) -> DataFrame
 
 
 def skew_aware_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left",
-                    min_rows: int = HOT_ROWS) -> DataFrame:
+                    min_rows: int = HOT_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Join a large fact table to a large dimension when a few keys are hot.
 
     Facts of a hot key (see :func:`hot_keys`; e.g. a counter account, or the
@@ -66,8 +66,12 @@ def skew_aware_join(facts: DataFrame, dimension: DataFrame, key: str, how: str =
     the dimension rows of that key are repeated once per piece. No task holds
     a whole hot key, and the result equals the plain join. ``how`` is
     ``inner`` or ``left``.
+
+    Where ``facts`` are costly to compute, name the stored table that they
+    come from as ``source``: hot keys are then looked up there. It must hold
+    at least as many rows of each key.
     """
-    hot = hot_keys(facts, key, min_rows)
+    hot = hot_keys(facts if source is None else source, key, min_rows)
     if hot is None:
         return facts.join(dimension, key, how)
 

@@ -200,6 +200,11 @@ def test_skew_aware_join_equals_plain_join(spark):
         assert got.columns == plain.columns
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
         assert "_piece" in got._jdf.queryExecution().toString()
+        # hot keys looked up in the table that the facts come from
+        some = facts.where("v % 2 = 0")
+        dealt = skew_aware_join(some, dim, "k", how, min_rows=300, source=facts)
+        assert sorted(dealt.collect(), key=str) == sorted(some.join(dim, "k", how).collect(), key=str)
+        assert "_piece" in dealt._jdf.queryExecution().toString()
 
 
 def test_hot_keys_far_below_one_percent_are_split(spark):
