@@ -7,9 +7,13 @@ worst margin so far is best, and is sent to the first leaves that it reaches.
 There its exact inner products with all vectors are ranked.
 
 How many leaves a query needs depends on the vectors: few where they form
-clusters, all of them where they have no structure. That number is measured on
-a sample, for a wanted recall. Once several trees would cost more than all
-leaves of one, one tree is searched completely, and the result is exact.
+clusters, most of them where they have little structure. That number is
+measured on a sample, for a wanted recall, and so is how many trees reach it
+with the fewest leaves.
+
+Leaves that are neighbours in a tree lie together on a shelf, which one task
+searches. A query goes once to each shelf that holds leaves it needs, and takes
+only its nearest vectors of the whole shelf along.
 
 Longer vectors have larger inner products, but trees compare directions. One
 more dimension therefore brings all vectors to the same length, which turns the
@@ -96,9 +100,64 @@ def leaves_needed(forest: Forest, sample: np.ndarray, lifted: np.ndarray, querie
     return int(np.quantile(found_after, recall, method="higher"))
 
 
+def fitted_forest(sample: np.ndarray, lifted: np.ndarray, queries: np.ndarray, k: int, recall: float,
+                  most_trees: int, depth: int, seed: int) -> tuple[Forest, int]:
+    """The forest that needs the fewest leaves for ``recall``, and their number."""
+    if recall >= 1 or not len(queries) or len(sample) <= k:
+        return Forest(lifted, 1, depth, seed), 1 << depth
+    forests = [Forest(lifted, trees, depth, seed) for trees in range(1, most_trees + 1)]
+    needed = [leaves_needed(forest, sample, lifted, queries, k, recall) for forest in forests]
+    best = int(np.argmin(needed))
+    return forests[best], needed[best]
+
+
+def nearest_on_shelf(asking: pd.DataFrame, indexed: pd.DataFrame, k: int, longest: float) -> pd.DataFrame:
+    """The ``k`` nearest vectors of each query among those in its leaves."""
+    result = []
+    indexed = indexed.sort_values("leaf", ignore_index=True)
+    points, ids = np.stack(indexed["vector"]), indexed["ids"].tolist()
+    lead = np.array([own[0] for own in ids])
+    leaves, starts = np.unique(indexed["leaf"], return_index=True)
+    # a leaf is compared in slices, so that the scores at hand stay few
+    slices = [(leaf, begin, min(begin + 8192, end)) for leaf, start, end in zip(leaves, starts, [*starts[1:], len(points)])
+              for begin in range(start, end, 8192)]
+    for first in range(0, len(asking), 512):
+        part = asking.iloc[first:first + 512]
+        vectors = np.stack(part["vector"])
+        wanted = np.zeros((len(part), len(leaves)), bool)
+        for row, own in enumerate(part["leaves"]):
+            wanted[row] = np.isin(leaves, own)
+        # sums of products in another order differ in their last bits
+        slack = 1e-12 * longest * np.linalg.norm(vectors, axis=1)
+        floor = np.full(len(part), -np.inf)
+        rows, places = [], []
+        for leaf, begin, end in slices:
+            visitors = np.flatnonzero(wanted[:, np.searchsorted(leaves, leaf)])
+            if not len(visitors):
+                continue
+            scores = vectors[visitors] @ points[begin:end].T
+            if end - begin > k + 1:
+                floor[visitors] = np.maximum(floor[visitors], np.partition(scores, -k - 1, axis=1)[:, -k - 1] - slack[visitors])
+            row, place = np.nonzero(scores >= floor[visitors, None])
+            rows.append(visitors[row])
+            places.append(place + begin)
+        if not rows:
+            continue
+        row, place = np.concatenate(rows), np.concatenate(places)
+        exact = np.concatenate([(points[place[at:at + 8192]] * vectors[row[at:at + 8192]]).sum(axis=1)
+                                for at in range(0, len(row), 8192)])
+        order = np.lexsort((lead[place], -exact, row))
+        bounds = np.searchsorted(row[order], np.arange(len(part) + 1))
+        for query, begin, end in zip(part["id"].tolist(), bounds, bounds[1:]):
+            best = order[begin:min(end, begin + k + 1)]
+            found = sorted((-exact[at], other) for at in best for other in ids[place[at]] if other != query)[:k]
+            result += [(query, other, -score) for score, other in found]
+    return pd.DataFrame(result, columns=["query_id", "id", "score"])
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vector_column: str, k: int = 20,
                     trees: int = 3, recall: float = 0.95, leaf_rows: int = 2048, sample_rows: int = 16_384,
-                    group_rows: int = 8192, seed: int = 11) -> DataFrame:
+                    group_rows: int = 131_072, seed: int = 11) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries`` by inner product.
 
     Both tables have ``id_column`` and ``vector_column``. Returns ``query_id``,
@@ -108,11 +167,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vect
     components, take no part; nor do rows without an id. Rows repeated with
     the same id count once.
 
-    The trees are fitted to ``sample_rows`` vectors, chosen by hash, and all
-    vectors are indexed. The sample also tells how many leaves give ``recall``;
-    1.0 searches everything. Leaves hold about ``leaf_rows`` vectors, or more
-    where the sample is too small for more leaves; a task compares at most
-    ``group_rows`` vectors with as many queries.
+    Up to ``trees`` trees are fitted to ``sample_rows`` vectors, chosen by hash,
+    and all vectors are indexed. The sample also tells how many trees and leaves
+    give ``recall``; 1.0 searches everything. Leaves hold about ``leaf_rows``
+    vectors, or more where the sample is too small for more leaves. A task
+    compares about ``group_rows`` vectors with as many queries, or fewer where
+    the vectors are so long that either would take more than 64 MB.
     """
     def usable(rows: DataFrame) -> DataFrame:
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -141,12 +201,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vect
     # a leaf needs some vectors of the sample to have a meaningful cut
     depth = max(0, int(np.ceil(np.log2(max(1, min(count / leaf_rows, len(sample) / 16))))))
     lifted = lift(sample, longest)
-    forest = Forest(lifted, trees, depth, seed)
-    needed = 1 << depth
-    if recall < 1 and len(questions) and len(sample) > k:
-        needed = leaves_needed(forest, sample, lifted, questions, k, recall)
-    if needed >= 1 << depth:
-        forest, needed = Forest(lifted, 1, depth, seed), 1 << depth
+    forest, needed = fitted_forest(sample, lifted, questions, k, recall, trees, depth, seed)
+    group_rows = max(1, min(group_rows, 2 ** 23 // max(size, 1)))
+    # neighbouring leaves, as many as a task can hold
+    together = min(depth, max(0, int(np.log2(max(1, group_rows * 2 ** depth / max(count, 1))))))
 
     @F.pandas_udf("array<long>")
     def leaves_of(batch: pd.Series) -> pd.Series:
@@ -156,38 +214,26 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_column: str, vect
     def nearest_leaves(batch: pd.Series) -> pd.Series:
         return pd.Series(forest.nearest_leaves(lift_queries(np.stack(batch)), needed) if len(batch) else [], dtype=object)
 
-    dealt = stored(entries.withColumn("leaf", F.explode(leaves_of("vector"))), "dealt_vectors")
-    sent = stored(asked.withColumn("leaf", F.explode(nearest_leaves("vector"))), "dealt_queries")
-    # one row per leaf: into how many groups its vectors and its queries are cut
-    groups = lambda table, name: table.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias(name))
-    leaves = F.broadcast(stored(groups(dealt, "pieces").join(groups(sent, "blocks"), "leaf"), "searched_leaves"))
+    shelf_of = lambda leaf: F.shiftright(leaf, together)
+    dealt = stored(entries.withColumn("leaf", F.explode(leaves_of("vector"))).withColumn("shelf", shelf_of(F.col("leaf"))), "dealt_vectors")
+    sent = stored(asked.withColumn("leaves", nearest_leaves("vector"))
+                  .withColumn("shelf", F.explode(F.array_distinct(F.transform("leaves", shelf_of))))
+                  .withColumn("leaves", F.filter("leaves", lambda leaf: shelf_of(leaf) == F.col("shelf"))), "dealt_queries")
+    # one row per shelf: into how many groups its vectors and its queries are cut
+    groups = lambda table, name: table.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias(name))
+    shelves = F.broadcast(stored(groups(dealt, "pieces").join(groups(sent, "blocks"), "shelf"), "searched_shelves"))
     every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    dealt = (dealt.join(leaves, "leaf").withColumn("piece", F.pmod(F.xxhash64("vector"), F.col("pieces")).cast("int"))
+    dealt = (dealt.join(shelves, "shelf").withColumn("piece", F.pmod(F.xxhash64("vector"), F.col("pieces")).cast("int"))
              .withColumn("block", every("blocks")).drop("pieces", "blocks"))
-    sent = (sent.join(leaves, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    sent = (sent.join(shelves, "shelf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("piece", every("pieces")).drop("pieces", "blocks"))
 
     def search(asking: pd.DataFrame, indexed: pd.DataFrame) -> pd.DataFrame:
-        result = []
-        if len(asking) and len(indexed):
-            points, ids = np.stack(indexed["vector"]), indexed["ids"].tolist()
-            lead = np.array([own[0] for own in ids])
-            asked_for, names = np.stack(asking["vector"]), asking["id"].tolist()
-            for begin in range(0, len(names), 512):
-                rough = asked_for[begin:begin + 512] @ points.T
-                for scores, vector, query in zip(rough, asked_for[begin:begin + 512], names[begin:begin + 512]):
-                    near = np.arange(len(points))
-                    if len(near) > k + 1:
-                        # sums of products in another order differ in their last bits
-                        slack = 1e-12 * longest * np.linalg.norm(vector)
-                        near = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1] - slack)
-                    exact = (points[near] * vector).sum(axis=1)
-                    best = np.lexsort((lead[near], -exact))[:k + 1]
-                    found = sorted((-exact[at], other) for at in best for other in ids[near[at]] if other != query)[:k]
-                    result += [(query, other, -score) for score, other in found]
-        return pd.DataFrame(result, columns=["query_id", "id", "score"])
-
-    keys = ["leaf", "piece", "block"]
+        if asking.empty or indexed.empty:
+            return pd.DataFrame({"query_id": [], "id": [], "score": []})
+        return nearest_on_shelf(asking, indexed, k, longest)
+
+    keys = ["shelf", "piece", "block"]
     found = sent.groupBy(keys).cogroup(dealt.groupBy(keys)).applyInPandas(search, f"query_id {id_type}, id {id_type}, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     # trees find the same neighbour again, with the same score

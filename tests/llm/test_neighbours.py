@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from comptoir.llm import neighbours
-from comptoir.llm.neighbours import leaves_needed, nearest_embeddings_job, nearest_vectors
+from comptoir.llm.neighbours import fitted_forest, nearest_embeddings_job, nearest_vectors
 from tests.conftest import data_root
 
 
@@ -59,12 +59,12 @@ def test_recall_on_clusters_with_a_small_share_of_leaves(spark, lengths, monkeyp
     rng = np.random.default_rng(5)
     shares = []
 
-    def watched(forest, *rest):
-        leaves = leaves_needed(forest, *rest)
+    def watched(*arguments):
+        forest, leaves = fitted_forest(*arguments)
         shares.append(leaves / (1 << forest.depth))
-        return leaves
+        return forest, leaves
 
-    monkeypatch.setattr(neighbours, "leaves_needed", watched)
+    monkeypatch.setattr(neighbours, "fitted_forest", watched)
     for count in (2000, 8000):
         centres = rng.standard_normal((count // 40, 16)) * 3
         vectors = centres[rng.integers(len(centres), size=count)] + rng.standard_normal((count, 16)) * 0.3
