@@ -85,35 +85,41 @@ def text_mask(text: bytes, characters: int) -> int:
             | SHOUTING * (100 * capitals > 3 * characters) | MARKUP * bool(text.translate(None, _NOT_MARKUP)))
 
 
-def _flag_copies(rows: pd.DataFrame) -> tuple[pd.DataFrame, list]:
-    """Mark rows whose text a smaller id among them has; also returns each row's end in the trie."""
-    trie = TextTrie()
-    ends = [trie.insert(text, number) for text, number in zip(rows["text"], rows["id"].tolist())]
+def _flag_copies(rows: pd.DataFrame, ends: list) -> pd.DataFrame:
+    """Mark rows whose text a smaller id has, by their ends in a trie of all texts."""
     copy = np.fromiter((end[0] < number for end, number in zip(ends, rows["id"].tolist())), bool, len(rows))
-    return rows.assign(mask=rows["mask"].to_numpy() | np.where(copy, COPY, 0).astype(np.int32)), ends
+    return rows.assign(mask=rows["mask"].to_numpy() | np.where(copy, COPY, 0).astype(np.int32))
+
+
+def _judge_batch(batch: pd.DataFrame) -> pd.DataFrame:
+    masks = [text_mask(text, size) for text, size in zip(batch["text"], batch["characters"])]
+    batch = batch.assign(mask=np.array(masks, np.int32), rows=1)
+    known, nameless = batch[batch["id"].notna()].astype({"id": "int64"}), batch[batch["id"].isna()]
+    trie = TextTrie()
+    ends = [trie.insert(text, number) for text, number in zip(known["text"], known["id"].tolist())]
+    known = _flag_copies(known, ends)
+    copies = (known["mask"] & COPY) > 0
+    # repeated rows of one id go on as one
+    first = known.assign(end=[id(end) for end in ends])[~copies].groupby(["end", "part"], sort=False)
+    open_rows = first.agg({"id": "first", "mask": "first", "rows": "sum", "text": "first"}).reset_index()
+    done = pd.concat([known[copies], nameless]).assign(text=None)
+    return pd.concat([done, open_rows])[["id", "part", "mask", "rows", "text"]].astype({"id": "Int64"})
 
 
 def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Masks of all rows; texts go on only from rows that no other one here proves a copy."""
-    for batch in batches:
-        masks = [text_mask(text, size) for text, size in zip(batch["text"], batch["characters"])]
-        batch = batch.assign(mask=np.array(masks, np.int32), rows=1)
-        known, nameless = batch[batch["id"].notna()], batch[batch["id"].isna()]
-        known, ends = _flag_copies(known.astype({"id": "int64"}))
-        copies = (known["mask"] & COPY) > 0
-        # repeated rows of one id go on as one
-        first = known.assign(end=[id(end) for end in ends])[~copies].groupby(["end", "part"], sort=False)
-        open_rows = first.agg({"id": "first", "mask": "first", "rows": "sum", "text": "first"}).reset_index()
-        done = pd.concat([known[copies], nameless]).assign(text=None)
-        yield pd.concat([done, open_rows])[["id", "part", "mask", "rows", "text"]].astype({"id": "Int64"})
+    # nothing of a batch is held while the next one is read
+    return map(_judge_batch, batches)
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Final masks of a range of texts."""
-    everything = [batch for batch in batches if len(batch)]
-    if everything:
-        flagged, _ = _flag_copies(pd.concat(everything, ignore_index=True))
-        yield flagged[["id", "part", "mask", "rows"]]
+    """Final masks of a range of texts, which only the trie holds."""
+    trie, ends, rows = TextTrie(), [], []
+    for batch in batches:
+        ends += [trie.insert(text, number) for text, number in zip(batch["text"], batch["id"].tolist())]
+        rows.append(batch[["id", "part", "mask", "rows"]].copy())
+    if ends:
+        yield _flag_copies(pd.concat(rows, ignore_index=True), ends)
 
 
 def by_text_prefix(texts: DataFrame, range_bytes: int) -> DataFrame:
