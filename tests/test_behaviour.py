@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pandas as pd
 from comptoir.plans import behaviour, recommendations, web_shop
 from tests.test_stored_views import SALES_DDL
 
@@ -105,3 +107,12 @@ def test_days_without_orders_lie_between_the_first_and_the_last(spark):
     got = web_shop.web_orders_in_transit(spark.createDataFrame(rows, "sold_on date, delivery_days int, amount bigint"))
     assert [(row.day.day, row.orders, row.amount) for row in got.orderBy("day").collect()] == [
         (1, 1, 5), (2, 2, 5), (3, 0, 0), (4, 0, 0), (5, 0, 0), (6, 1, 7)]
+
+
+def test_busy_accounts_are_counted_together():
+    catalogue = np.arange(6)
+    baskets = pd.DataFrame({"low_piece": 0, "high_piece": [0, 1] * 40, "lows": [catalogue] * 80, "highs": [catalogue, catalogue + 6] * 40})
+    counted = pd.concat(recommendations._count_pieces(6)(iter([baskets[:50], baskets[50:]])))
+    totals = counted.groupby(["low", "high"])["common_buyers"].sum()
+    # a row per pair of products, however many accounts bought both
+    assert len(totals) == 15 + 36 and set(totals) == {40} and len(counted) <= 3 * len(totals)
