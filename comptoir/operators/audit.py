@@ -34,12 +34,13 @@ def dangling_values(referencing: DataFrame, column: str, referenced: DataFrame,
                     referenced_column: str, check_name: str) -> DataFrame:
     """Values of ``referencing[column]`` absent from ``referenced[referenced_column]``.
 
-    Counts first (one row per distinct value, combined before the shuffle,
-    so a hot value costs nothing extra), then an anti join against the
-    distinct referenced keys. Nulls are never reported.
+    Both sides are counted in one aggregation by value (combined before the
+    shuffle, so a hot value costs nothing extra), which holds each value once
+    and needs no sorted join. Nulls are never reported.
     """
-    counted = (referencing.where(F.col(column).isNotNull())
-               .groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count")))
-    keys = referenced.select(F.col(referenced_column).alias("key_value")).distinct()
-    return (counted.join(keys, "key_value", "left_anti")
+    uses = referencing.select(F.col(column).alias("key_value"), F.lit(1).cast("long").alias("uses"))
+    keys = referenced.select(F.col(referenced_column).alias("key_value"), F.lit(0).cast("long").alias("uses"))
+    counted = (uses.unionByName(keys).where(F.col("key_value").isNotNull())
+               .groupBy("key_value").agg(F.sum("uses").alias("row_count"), F.min("uses").alias("_least")))
+    return (counted.where(F.col("_least") == 1)
             .select(F.lit(check_name).alias("check_name"), "key_value", "row_count"))
