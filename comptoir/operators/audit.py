@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import IDS_BROADCAST_MAX_ROWS, bounded_broadcast
+from comptoir.session import stored
+
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``table_name, column_name, null_count, row_count``.
@@ -24,9 +27,15 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def repeated_rows(df: DataFrame, count_column: str = "copies") -> DataFrame:
     """Distinct full rows occurring at least twice, with their number of copies.
 
-    Grouping treats nulls as equal, so rows equal up to nulls are copies.
+    Grouping treats nulls as equal, so rows equal up to nulls are copies. Few
+    rows of a table are copies, so the rows' hashes are counted first, and only
+    rows that share one are held and compared in full.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_column))
+    row_hash = F.xxhash64(*df.columns)
+    shared = stored(df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
+                    .where("_rows > 1").select("_hash"), "shared_row_hashes")
+    suspects = df.withColumn("_hash", row_hash).join(bounded_broadcast(shared, IDS_BROADCAST_MAX_ROWS), "_hash", "left_semi")
+    return (suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_column))
             .where(F.col(count_column) >= 2))
 
 

@@ -1,6 +1,16 @@
-"""Dangling references on small invented rows, nulls included."""
+"""Copies and dangling references on small invented rows, nulls included."""
 
 from comptoir.operators import audit
+from comptoir.operators.joins import bounded_broadcast
+
+
+def test_only_rows_that_share_a_hash_are_compared_in_full(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(audit, "bounded_broadcast", lambda frame, rows: compared.append(frame.count()) or bounded_broadcast(frame, rows))
+    rows = [("a", None), ("a", None), (None, "a"), (None, None), (None, None), (None, None), ("b", "c"), ("b", "d")]
+    got = audit.repeated_rows(spark.createDataFrame(rows, "one string, other string")).collect()
+    assert {tuple(row) for row in got} == {("a", None, 2), (None, None, 3)} and len(got) == 2
+    assert compared == [2]
 
 
 def test_dangling_values_need_no_join(spark):
