@@ -49,18 +49,25 @@ def _last_round(table: DataFrame) -> int:
 
 def _add_changed_sales(sales: DataFrame, arrived: DataFrame, path: str, number: int) -> None:
     """Store the arrived versions that replace the current ones, and mark what they leave."""
-    newest = stored(arrived.groupBy("sale_id").agg(F.max(F.struct(*_VERSION)).alias("version")), "arrived_sales")
+    newest = arrived.groupBy("sale_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
+    month = F.date_format("version.sale_date", "yyyy-MM")
+    columns = (*VERSIONS_SCHEMA.names, "place.present", F.lit(number).alias("round"), "place.sale_month")
+    place = lambda name, present: F.struct(name.alias("sale_month"), F.lit(present).alias("present"))
+    if number == 1:
+        # nothing to compare with
+        (newest.select("sale_id", "version.*", place(month, True).alias("place")).select(*columns)
+         .write.mode("append").partitionBy("round", "sale_month").parquet(path))
+        return
+    newest = stored(newest, "arrived_sales")
     ids = bounded_broadcast(newest.select("sale_id"), IDS_BROADCAST_MAX_ROWS)
     known = (sales.where("present").join(ids, "sale_id", "left_semi").groupBy("sale_id")
              .agg(F.max(F.struct(F.struct(*_VERSION).alias("version"), "sale_month")).alias("known")))
-    month = F.date_format("version.sale_date", "yyyy-MM")
-    place = lambda name, present: F.struct(name.alias("sale_month"), F.lit(present).alias("present"))
     moved = F.col("known").isNotNull() & ~month.eqNullSafe(F.col("known.sale_month"))
     places = F.array_compact(F.array(place(month, True), F.when(moved, place(F.col("known.sale_month"), False))))
     changed = (newest.join(known, "sale_id", "left")
                .where(F.col("known").isNull() | (F.col("version") > F.col("known.version")))
                .select("sale_id", "version.*", F.explode(places).alias("place"))
-               .select(*VERSIONS_SCHEMA.names, "place.present", F.lit(number).alias("round"), "place.sale_month"))
+               .select(*columns))
     changed.write.mode("append").partitionBy("round", "sale_month").parquet(path)
 
 
@@ -88,9 +95,12 @@ def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products
         return 0
     named = [month for month in months if month is not None]
     touched = F.col("sale_month").isin(named) | (F.col("sale_month").isNull() if None in months else F.lit(False))
-    latest = (sales.where(touched).groupBy("sale_month", "sale_id")
-              .agg(F.max(F.struct(F.struct(*_VERSION).alias("version"), "present")).alias("latest"))
-              .select("sale_month", "latest.present", "latest.version.*"))
+    latest = sales.where(touched)
+    if number > 1:
+        # a round only adds greater versions, one per sale and month, so the last round has the greatest
+        latest = (latest.groupBy("sale_month", "sale_id")
+                  .agg(F.max(F.struct("round", "present", "product_id", "region", "amount", "status")).alias("latest"))
+                  .select("sale_month", "latest.*"))
     priced = join_dimension(latest, products.select("product_id", "category"), "product_id", "left")
     here = F.col("present")
     cells = priced.groupBy("sale_month", "region", "category").agg(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comptoir.plans import feed_jobs, history, mart, merge, nightly, period_buyers
+from comptoir.session import stored
 from comptoir.sources.feed import read_feed
 from comptoir.tables import read_table
 from tests.conftest import data_root
@@ -64,6 +65,17 @@ def test_only_months_that_a_round_touches_are_computed(spark, scratch):
     assert got == {(None, 1, 1), ("2024-01", 8, None), ("2024-02", 7, 7)}
 
 
+def test_the_first_round_stores_each_sale_once(spark, scratch, monkeypatch):
+    copies = []
+    monkeypatch.setattr(mart, "stored", lambda frame, name: copies.append(name) or stored(frame, name))
+    products = spark.createDataFrame([("P1", "A")], "product_id string, category string")
+    for number, rounds_with_a_copy in ((1, 0), (2, 1)):
+        arrived = spark.createDataFrame([sale("a", dt.date(2024, 1, 5), number, number)], SALES_DDL)
+        assert mart.apply_sales(spark, scratch, arrived, products) == 1
+        assert len(copies) == rounds_with_a_copy
+    assert [row.revenue for row in mart.read_mart(spark, scratch).collect()] == [2]
+
+
 def test_a_round_that_failed_half_way_is_finished_by_the_next(spark, scratch, monkeypatch):
     products = spark.createDataFrame([("P1", "A")], "product_id string, category string")
     arrived = spark.createDataFrame([sale("a", dt.date(2024, 1, 5), 5, 1)], SALES_DDL)
