@@ -25,7 +25,7 @@ PREVIEW_ROWS = 10
 def report_order() -> dict[str, list | None]:
     """Each report's stated row order, re-applied to the written report to cut
     its preview (a top-N scan of the written table, not a second run of the plan).
-    None where the report's columns can't state it: its plan gives the preview."""
+    None where the report's columns can't state it (see :func:`_first_histories`)."""
     return {
         "taxed_sales": [F.col("amount_with_tax").desc_nulls_last()],
         "product_sales_search": [F.col("category").asc(), F.col("amount").desc()],
@@ -71,12 +71,24 @@ def table_row_counts(tables: RetailTables) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def _first_histories(report: DataFrame, written: DataFrame) -> DataFrame:
+    """The purchase histories that the preview shows, in the report's order.
+
+    Only the plan knows the order of sales loaded twice, so it runs again, but
+    for the shoppers of the first rows alone.
+    """
+    first = {row.shopper_id for row in written.select("shopper_id").orderBy("shopper_id").limit(PREVIEW_ROWS).collect()}
+    shopper = F.col("shopper_id")
+    named = shopper.isin([name for name in first if name is not None])
+    return report.where(named | shopper.isNull() if None in first else named)
+
+
 def _write_report(spark: SparkSession, name: str, report: DataFrame, order: list | None,
                   output_dir: str) -> None:
     path = f"{output_dir}/reports/{name}"
     report.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    preview = report if order is None else written.orderBy(*order) if order else written
+    preview = _first_histories(report, written) if order is None else written.orderBy(*order) if order else written
     preview.limit(PREVIEW_ROWS).coalesce(1).write.mode("errorifexists").parquet(
         f"{output_dir}/previews/{name}")
 

@@ -2,6 +2,7 @@
 
 from comptoir.operators import audit
 from comptoir.operators.joins import bounded_broadcast
+from comptoir.plans import batch
 
 
 def test_only_rows_that_share_a_hash_are_compared_in_full(spark, monkeypatch):
@@ -19,3 +20,9 @@ def test_dangling_values_need_no_join(spark):
     got = audit.dangling_values(uses, "ref", known, "id", "check")
     assert {tuple(row) for row in got.collect()} == {("check", "a", 2), ("check", "A", 1)}
     assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_history_preview_needs_the_first_shoppers_only(spark):
+    written = spark.createDataFrame([(f"C{number:02}", number) for number in range(40)] + [(None, 1)] * 3, "shopper_id string, amount int")
+    shown = {row.shopper_id for row in batch._first_histories(written, written).collect()}
+    assert shown == {None, *[f"C{number:02}" for number in range(7)]}
