@@ -5,7 +5,8 @@ The mart lives in one folder as two tables that only ever grow:
 * ``sales``: the stored sales table, with every version of a sale that was
   current once, in the folder of the month of its sale date. A sale that moves to another month leaves a row
   with ``present = false`` behind, so a month's folder is all it takes to
-  compute the month.
+  compute the month. Rows of a sale that an earlier round had stored are marked
+  ``restated``: all other sales have one row, which needs no comparing.
 * ``months``: one row per month and round in which it was computed, with its
   cells (region and category). The newest round of a month counts.
 
@@ -34,7 +35,7 @@ _FILE_LINE = ("batch_id", "line_no")
 _VERSION = ("loaded_at", *_FILE_LINE, *[name for name in SALE_VERSION_PRIORITY if name != "loaded_at"],
             *[name for name in PURCHASES_SCHEMA.names if name != "sale_id" and name not in SALE_VERSION_PRIORITY])
 _SALES_SCHEMA = T.StructType([*VERSIONS_SCHEMA.fields, T.StructField("present", T.BooleanType()),
-                              T.StructField("round", T.IntegerType()), T.StructField("sale_month", T.StringType())])
+                              T.StructField("restated", T.BooleanType()), T.StructField("round", T.IntegerType()), T.StructField("sale_month", T.StringType())])
 _MONTHS_SCHEMA = T.StructType([
     T.StructField("sale_month", T.StringType()), T.StructField("round", T.IntegerType()),
     T.StructField("cells", T.ArrayType(T.StructType([
@@ -51,26 +52,48 @@ def _add_changed_sales(sales: DataFrame, arrived: DataFrame, path: str, number:
     """Store the arrived versions that replace the current ones, and mark what they leave."""
     newest = arrived.groupBy("sale_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
     month = F.date_format("version.sale_date", "yyyy-MM")
-    columns = (*VERSIONS_SCHEMA.names, "place.present", F.lit(number).alias("round"), "place.sale_month")
+    columns = (*VERSIONS_SCHEMA.names, "place.present", "restated", F.lit(number).alias("round"), "place.sale_month")
     place = lambda name, present: F.struct(name.alias("sale_month"), F.lit(present).alias("present"))
     if number == 1:
         # nothing to compare with
-        (newest.select("sale_id", "version.*", place(month, True).alias("place")).select(*columns)
+        (newest.select("sale_id", "version.*", place(month, True).alias("place"), F.lit(False).alias("restated")).select(*columns)
          .write.mode("append").partitionBy("round", "sale_month").parquet(path))
         return
     newest = stored(newest, "arrived_sales")
+    # ids first: most arrivals are new sales, and whole versions are read of the known ones only
     ids = bounded_broadcast(newest.select("sale_id"), IDS_BROADCAST_MAX_ROWS)
-    known = (sales.where("present").join(ids, "sale_id", "left_semi").groupBy("sale_id")
+    met = sales.where("present").select("sale_id").join(ids, "sale_id", "left_semi").distinct()
+    known = (sales.where("present").join(bounded_broadcast(met, IDS_BROADCAST_MAX_ROWS), "sale_id", "left_semi").groupBy("sale_id")
              .agg(F.max(F.struct(F.struct(*_VERSION).alias("version"), "sale_month")).alias("known")))
     moved = F.col("known").isNotNull() & ~month.eqNullSafe(F.col("known.sale_month"))
     places = F.array_compact(F.array(place(month, True), F.when(moved, place(F.col("known.sale_month"), False))))
     changed = (newest.join(known, "sale_id", "left")
                .where(F.col("known").isNull() | (F.col("version") > F.col("known.version")))
-               .select("sale_id", "version.*", F.explode(places).alias("place"))
+               .select("sale_id", "version.*", F.explode(places).alias("place"),
+                       (F.col("known").isNotNull() | F.col("sale_id").isNull()).alias("restated"))
                .select(*columns))
     changed.write.mode("append").partitionBy("round", "sale_month").parquet(path)
 
 
+def _last_rows(sales: DataFrame) -> DataFrame:
+    """Of every sale the row of the last round in each of its months.
+
+    A round only adds greater versions, one per sale and month, so that row has the greatest.
+    """
+    columns = ("present", "product_id", "region", "amount", "status")
+    # stores from before the mark hold none
+    marked = (F.col("round") > 1) & F.coalesce("restated", F.lit(True))
+    restated = sales.where(marked).select(F.col("sale_id").alias("restated_id")).distinct()
+    several, single = sales, None
+    if restated.limit(IDS_BROADCAST_MAX_ROWS + 1).count() <= IDS_BROADCAST_MAX_ROWS:
+        is_restated = F.col("sale_id").eqNullSafe(F.col("restated_id"))
+        several = sales.join(F.broadcast(restated), is_restated, "left_semi")
+        single = sales.join(F.broadcast(restated), is_restated, "left_anti").select("sale_month", *columns)
+    last = (several.groupBy("sale_month", "sale_id").agg(F.max(F.struct("round", *columns)).alias("last"))
+            .select("sale_month", *[f"last.{name}" for name in columns]))
+    return last if single is None else last.unionByName(single)
+
+
 def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products: DataFrame) -> int:
     """Take newly arrived sales rows into the mart at ``mart_dir``; returns how many months changed.
 
@@ -97,11 +120,10 @@ def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products
     touched = F.col("sale_month").isin(named) | (F.col("sale_month").isNull() if None in months else F.lit(False))
     latest = sales.where(touched)
     if number > 1:
-        # a round only adds greater versions, one per sale and month, so the last round has the greatest
-        latest = (latest.groupBy("sale_month", "sale_id")
-                  .agg(F.max(F.struct("round", "present", "product_id", "region", "amount", "status")).alias("latest"))
-                  .select("sale_month", "latest.*"))
-    priced = join_dimension(latest, products.select("product_id", "category"), "product_id", "left")
+        latest = _last_rows(latest)
+    # two short columns of the catalogue, so a larger one than usual can be sent to every executor
+    priced = join_dimension(latest, products.select("product_id", "category"), "product_id", "left",
+                            max_rows=IDS_BROADCAST_MAX_ROWS)
     here = F.col("present")
     cells = priced.groupBy("sale_month", "region", "category").agg(
         F.count_if(here).alias("sales_count"), F.sum(F.when(here, F.col("amount"))).alias("revenue"),

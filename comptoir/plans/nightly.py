@@ -38,7 +38,8 @@ def load_received_files(spark: SparkSession, store_dir: str, feed: DataFrame, pr
         return 0
     fresh = files.join(resent_feed_files(feed), "batch_id", "left_anti")
     lines = feed.join(bounded_broadcast(stored(fresh, "fresh_files"), IDS_BROADCAST_MAX_ROWS), "batch_id", "left_semi")
-    parsed = parse_lines(data_lines(lines), keep=("batch_id", "line_no", "received_at"))
+    # stored, as a filter on its outcome would parse a line again for each field it checks
+    parsed = stored(parse_lines(data_lines(lines), keep=("batch_id", "line_no", "received_at")), "parsed_lines")
     unusable = F.col("malformed") | F.coalesce(F.col("sale_id") == "", F.lit(True))
     (parsed.where(unusable).select("batch_id", "line_no", "line").write.mode("append").parquet(f"{store_dir}/quarantine"))
     apply_sales(spark, store_dir, parsed.where(~unusable).select(*SALE_FIELDS, F.col("received_at").alias("loaded_at"), "batch_id", "line_no"),

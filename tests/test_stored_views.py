@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from comptoir.plans import feed_jobs, history, mart, merge, nightly, period_buyers
 from comptoir.session import stored
-from comptoir.sources.feed import read_feed
-from comptoir.tables import read_table
+from comptoir.sources.feed import HEADER, read_feed
+from comptoir.tables import PURCHASE_FEED_SCHEMA, read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -76,6 +76,29 @@ def test_the_first_round_stores_each_sale_once(spark, scratch, monkeypatch):
     assert [row.revenue for row in mart.read_mart(spark, scratch).collect()] == [2]
 
 
+def test_only_sales_that_a_round_restates_are_marked(spark, scratch):
+    products = spark.createDataFrame([("P1", "A")], "product_id string, category string")
+    january = dt.date(2024, 1, 5)
+    for number, ids in ((1, "ab"), (2, "ac")):
+        arrived = spark.createDataFrame([sale(name, january, 10 ** number, number) for name in ids], SALES_DDL)
+        assert mart.apply_sales(spark, scratch, arrived, products) == 1
+    marks = {(row.sale_id, row.round): row.restated for row in spark.read.parquet(f"{scratch}/sales").collect()}
+    assert marks == {("a", 1): False, ("b", 1): False, ("a", 2): True, ("c", 2): False}
+    assert [(row.sales_count, row.revenue) for row in mart.read_mart(spark, scratch).collect()] == [(3, 210)]
+
+
+def test_received_lines_are_parsed_once(spark, scratch, monkeypatch, capsys):
+    # sales lines made up for the test
+    lines = [(1, "sales_1.csv", dt.datetime(2024, 1, 1), number, line) for number, line in
+             ((1, HEADER), (2, "V1,2024-01-02,2024-01,C1,P1,Lome,1,5,livree"), (3, "V2,2024-01-02"))]
+    feed = spark.createDataFrame(lines, PURCHASE_FEED_SCHEMA)
+    monkeypatch.setattr(nightly, "apply_sales", lambda session, store, arrived, products: arrived.explain(True))
+    nightly.load_received_files(spark, scratch, feed, None)
+    plan = capsys.readouterr().out
+    assert "sale_id" in plan and "from_csv" not in plan
+    assert [row.line_no for row in nightly.read_quarantine(spark, scratch).collect()] == [3]
+
+
 def test_a_round_that_failed_half_way_is_finished_by_the_next(spark, scratch, monkeypatch):
     products = spark.createDataFrame([("P1", "A")], "product_id string, category string")
     arrived = spark.createDataFrame([sale("a", dt.date(2024, 1, 5), 5, 1)], SALES_DDL)
