@@ -135,13 +135,18 @@ def _group_order(group: str, step: str, tiebreak: Sequence[str]):
 
 def running_sum(df: DataFrame, group: str, step: str, tiebreak: Sequence[str], value: str,
                 out: str, last_flag: str | None = None,
-                hot_group_rows: int = HOT_ROWS) -> DataFrame:
+                hot_group_rows: int = HOT_ROWS, by_range: bool = False) -> DataFrame:
     """Running sum of ``value`` per ``group`` in (step, *tiebreak) order, row frame.
 
     Nulls in ``value`` are skipped; the sum is null until the first non-null
     value. With ``last_flag``, also mark the group's last row in that order.
+    ``by_range`` is for results that are then sorted by group, step and
+    tiebreak: groups go to tasks in their order, so that the sort needs no
+    second shuffle (unless there are hot groups).
     """
     ordinary, hot = _split_hot(df, group, hot_group_rows)
+    if by_range and hot is None:
+        ordinary = ordinary.repartitionByRange(group)
     order = _group_order(group, step, tiebreak)
     plain = ordinary.withColumn(out, F.sum(value).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

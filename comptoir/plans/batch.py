@@ -3,7 +3,7 @@
 All reports read the same :class:`~comptoir.tables.RetailTables` instance,
 so they see one listing of the input files (one snapshot). Each report is
 written in full to its own Parquet table; a ten-row preview in the report's
-order is written beside it. The row counts of the inputs come from a single
+order, cut from the table's first files, is written beside it. The row counts of the inputs come from a single
 plan that unions five counting aggregations.
 """
 
@@ -24,7 +24,7 @@ PREVIEW_ROWS = 10
 
 def report_order() -> dict[str, list | None]:
     """Each report's stated row order, re-applied to the written report to cut
-    its preview (a top-N scan of the written table, not a second run of the plan).
+    its preview (a top-N scan of its first files, not a second run of the plan).
     None where the report's columns can't state it (see :func:`_first_histories`)."""
     return {
         "taxed_sales": [F.col("amount_with_tax").desc_nulls_last()],
@@ -71,12 +71,21 @@ def table_row_counts(tables: RetailTables) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _first_histories(report: DataFrame, written: DataFrame) -> DataFrame:
-    """The purchase histories that the preview shows, in the report's order.
+def _first_files(spark: SparkSession, path: str) -> DataFrame:
+    """The first files of a written report, as many as hold its preview.
 
-    Only the plan knows the order of sales loaded twice, so it runs again, but
-    for the shoppers of the first rows alone.
+    A sorted report is written in order: its files are named after their place in it.
     """
+    names = sorted(file.rpartition("/")[2] for file in spark.read.parquet(path).inputFiles())
+    for count in range(1, len(names) + 1):
+        first = spark.read.parquet(*[f"{path}/{name}" for name in names[:count]])
+        if first.limit(PREVIEW_ROWS).count() == PREVIEW_ROWS:
+            break
+    return first
+
+
+def _first_histories(report: DataFrame, written: DataFrame) -> DataFrame:
+    """The purchase histories that the preview shows, in the report's order."""
     first = {row.shopper_id for row in written.select("shopper_id").orderBy("shopper_id").limit(PREVIEW_ROWS).collect()}
     shopper = F.col("shopper_id")
     named = shopper.isin([name for name in first if name is not None])
@@ -87,8 +96,13 @@ def _write_report(spark: SparkSession, name: str, report: DataFrame, order: list
                   output_dir: str) -> None:
     path = f"{output_dir}/reports/{name}"
     report.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    preview = _first_histories(report, written) if order is None else written.orderBy(*order) if order else written
+    written = _first_files(spark, path)
+    if order is None:
+        # only the written rows keep the order of sales loaded twice
+        in_order = written.orderBy("_metadata.file_name", "_metadata.row_index")
+        preview = _first_histories(in_order, written)
+    else:
+        preview = written.orderBy(*order) if order else written
     preview.limit(PREVIEW_ROWS).coalesce(1).write.mode("errorifexists").parquet(
         f"{output_dir}/previews/{name}")
 

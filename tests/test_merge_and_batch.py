@@ -90,3 +90,29 @@ def test_batch_job_writes_every_report(spark, sf0001, scratch):
     assert [r.amount_with_tax for r in first] == [r.amount_with_tax for r in expected]
     fixes = spark.read.parquet(f"{scratch}/clean_sales_fixes").first()[0]
     assert fixes == reports.clean_sales(tables.purchase_feed).where(F.col("was_fixed")).count()
+
+
+def test_previews_keep_the_order_of_a_report_in_many_files(spark, scratch):
+    # one sale loaded four times, sales without shopper, date or amount, and exact copies
+    loads = [("V1", dt.date(2024, 1, 2), "C1", amount, dt.datetime(2024, 1, day)) for day, amount in ((9, 1), (3, 20), (5, None), (4, 300))]
+    rows = [*loads, *[("V2", None, None, 7, dt.datetime(2024, 1, 1))] * 2,
+            *[(f"V{number}", dt.date(2024, 1, 1), f"C{number}", number, dt.datetime(2024, 1, 1)) for number in range(3, 40)]]
+    sales = spark.createDataFrame(rows, "sale_id string, sale_date date, shopper_id string, amount bigint, loaded_at timestamp")
+    history = reports.customer_purchase_history(sales)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        batch._write_report(spark, "histories", history, None, scratch)
+        batch._write_report(spark, "none", history.where("amount > 1000"), None, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spark.read.parquet(f"{scratch}/reports/histories").inputFiles()) > 4
+    preview = [tuple(row) for row in spark.read.parquet(f"{scratch}/previews/histories").collect()]
+    assert [row[4] for row in preview[:6]] == [7, 14, 20, 320, 320, 321]
+    assert preview == [tuple(row) for row in history.limit(10).collect()]
+    assert spark.read.parquet(f"{scratch}/previews/none").count() == 0
+
+
+def test_previews_read_the_first_files_only(spark, scratch):
+    spark.range(100).repartitionByRange(5, "id").sortWithinPartitions("id").write.parquet(f"{scratch}/report")
+    first = batch._first_files(spark, f"{scratch}/report")
+    assert first.count() < 40 and {row.id for row in first.collect()} >= set(range(10))

@@ -107,3 +107,8 @@ def test_purchase_history_sorts_once_for_both_window_functions(spark, sf001):
     text = plan_text(reports.customer_purchase_history_job(spark, sf001))
     tree = text.split("\n\n")[0]
     assert tree.count("Window (") == 1
+
+
+def test_purchase_history_is_windowed_and_sorted_in_one_shuffle(spark, sf001):
+    tree = plan_text(reports.customer_purchase_history_job(spark, sf001)).split("\n\n")[0]
+    assert tree.count("Exchange (") == 1 and tree.count("Sort (") == 1
