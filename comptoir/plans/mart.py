@@ -60,10 +60,11 @@ def _add_changed_sales(sales: DataFrame, arrived: DataFrame, path: str, number:
          .write.mode("append").partitionBy("round", "sale_month").parquet(path))
         return
     newest = stored(newest, "arrived_sales")
-    # ids first: most arrivals are new sales, and whole versions are read of the known ones only
-    ids = bounded_broadcast(newest.select("sale_id"), IDS_BROADCAST_MAX_ROWS)
-    met = sales.where("present").select("sale_id").join(ids, "sale_id", "left_semi").distinct()
-    known = (sales.where("present").join(bounded_broadcast(met, IDS_BROADCAST_MAX_ROWS), "sale_id", "left_semi").groupBy("sale_id")
+    ids = newest.select("sale_id")
+    if ids.count() > IDS_BROADCAST_MAX_ROWS:
+        # most arrivals are new sales, so that whole versions are moved of the known ones only
+        ids = stored(sales.where("present").select("sale_id").join(ids, "sale_id", "left_semi").distinct(), "known_sales")
+    known = (sales.where("present").join(bounded_broadcast(ids, IDS_BROADCAST_MAX_ROWS), "sale_id", "left_semi").groupBy("sale_id")
              .agg(F.max(F.struct(F.struct(*_VERSION).alias("version"), "sale_month")).alias("known")))
     moved = F.col("known").isNotNull() & ~month.eqNullSafe(F.col("known.sale_month"))
     places = F.array_compact(F.array(place(month, True), F.when(moved, place(F.col("known.sale_month"), False))))
@@ -80,18 +81,15 @@ def _last_rows(sales: DataFrame) -> DataFrame:
 
     A round only adds greater versions, one per sale and month, so that row has the greatest.
     """
-    columns = ("present", "product_id", "region", "amount", "status")
     # stores from before the mark hold none
     marked = (F.col("round") > 1) & F.coalesce("restated", F.lit(True))
-    restated = sales.where(marked).select(F.col("sale_id").alias("restated_id")).distinct()
-    several, single = sales, None
-    if restated.limit(IDS_BROADCAST_MAX_ROWS + 1).count() <= IDS_BROADCAST_MAX_ROWS:
-        is_restated = F.col("sale_id").eqNullSafe(F.col("restated_id"))
-        several = sales.join(F.broadcast(restated), is_restated, "left_semi")
-        single = sales.join(F.broadcast(restated), is_restated, "left_anti").select("sale_month", *columns)
-    last = (several.groupBy("sale_month", "sale_id").agg(F.max(F.struct("round", *columns)).alias("last"))
-            .select("sale_month", *[f"last.{name}" for name in columns]))
-    return last if single is None else last.unionByName(single)
+    restated = (sales.where(marked).groupBy(F.col("sale_month").alias("last_month"), F.col("sale_id").alias("last_id"))
+                .agg(F.max("round").alias("last_round")))
+    same_sale = F.col("sale_month").eqNullSafe(F.col("last_month")) & F.col("sale_id").eqNullSafe(F.col("last_id"))
+    # with month and round a row is about twice as wide as an id
+    return (sales.join(bounded_broadcast(restated, IDS_BROADCAST_MAX_ROWS // 2), same_sale, "left")
+            .where(F.col("last_round").isNull() | (F.col("round") == F.col("last_round")))
+            .select("sale_month", "present", "product_id", "region", "amount", "status"))
 
 
 def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products: DataFrame) -> int:
@@ -108,7 +106,8 @@ def apply_sales(spark: SparkSession, mart_dir: str, arrived: DataFrame, products
     sales_path, months_path = f"{mart_dir}/sales", f"{mart_dir}/months"
     sales = read_if_written(spark, sales_path, _SALES_SCHEMA)
     finished = _last_round(read_if_written(spark, months_path, _MONTHS_SCHEMA))
-    number = max(finished, _last_round(sales)) + 1
+    # a round that failed half way left sales behind; the folders of finished ones aren't read
+    number = max(finished, _last_round(sales.where(F.col("round") > finished))) + 1
     _add_changed_sales(sales, arrived, sales_path, number)
 
     sales = read_if_written(spark, sales_path, _SALES_SCHEMA)

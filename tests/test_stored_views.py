@@ -87,6 +87,31 @@ def test_only_sales_that_a_round_restates_are_marked(spark, scratch):
     assert [(row.sales_count, row.revenue) for row in mart.read_mart(spark, scratch).collect()] == [(3, 210)]
 
 
+@pytest.mark.parametrize("most_ids", [None, 1])
+def test_restated_sales_count_once_however_many_there_are(spark, scratch, monkeypatch, most_ids):
+    if most_ids:
+        monkeypatch.setattr(mart, "IDS_BROADCAST_MAX_ROWS", most_ids)
+    products = spark.createDataFrame([("P1", "A")], "product_id string, category string")
+    january, february = dt.date(2024, 1, 5), dt.date(2024, 2, 5)
+    rounds = [[sale("a", january, 1, 1), sale("b", january, 10, 1), sale("c", None, 100, 1), sale(None, january, 1000, 1)],
+              [sale("a", february, 2, 2), sale("a", february, 2, 2), sale("c", None, None, 2), sale("d", january, 20, 2)],
+              [sale("a", january, 3, 3), sale("b", january, 9, 1), sale("c", None, 300, 3), sale(None, january, 2000, 3)]]
+    for rows in rounds:
+        assert mart.apply_sales(spark, scratch, spark.createDataFrame(rows, SALES_DDL), products) > 0
+    got = {(row.sale_month, row.sales_count, row.revenue) for row in mart.read_mart(spark, scratch).collect()}
+    assert got == {("2024-01", 4, 2033), (None, 1, 300)}
+
+
+def test_months_are_computed_in_one_pass_over_their_sales(spark, scratch, capsys):
+    products = spark.createDataFrame([("P1", "A")], "product_id string, category string")
+    for number in (1, 2):
+        mart.apply_sales(spark, scratch, spark.createDataFrame([sale("a", dt.date(2024, 1, 5), number, number)], SALES_DDL), products)
+    mart._last_rows(spark.read.schema(mart._SALES_SCHEMA).parquet(f"{scratch}/sales")).explain()
+    plan = capsys.readouterr().out
+    # all sales once, and the ids of the restated ones
+    assert plan.count("FileScan") == 2 and "Union" not in plan
+
+
 def test_received_lines_are_parsed_once(spark, scratch, monkeypatch, capsys):
     # sales lines made up for the test
     lines = [(1, "sales_1.csv", dt.datetime(2024, 1, 1), number, line) for number, line in
