sale_version_history: find touched sales and their intervals in one shuffle

Symptom: Each round worked out its sale ids several times, stored the ids it touched and joined them back to all versions, then sorted the versions again to number the intervals.
Evidence: Three rounds over 3.2 million sales (0.08 GB) read 41.3 million rows and shuffled 432 MB; the stage that joins ids and computes intervals took the most time and up to 151 MB in a task.
Fix: The versions are shuffled by sale and sorted once, which serves the choice of the touched sales, their intervals and their numbers; ids are joined only while few enough to broadcast, and a first round is stored without a copy.
Effect: at 1 GB of input CPU 1094 -> 841 s, shuffle 4.83 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.98 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 772 -> 310 MB; at 6 GB of input CPU 4558 -> 3488 s, shuffle 29.47 -> 20.97 GB, spill 0.00 -> 0.00 GB, read 29.86 -> 24.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 990 -> 336 MB; with hot keys, at 1 GB of input CPU 1040 -> 845 s, shuffle 4.82 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.98 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 772 -> 310 MB.

@@ -27,13 +27,22 @@ def version_intervals(versions: DataFrame) -> DataFrame:
     Consecutive versions that hold the same are one interval; null equals null.
     """
     by_load = Window.partitionBy("sale_id").orderBy("loaded_at")
-    newest_first = Window.partitionBy("sale_id").orderBy(F.desc("loaded_at"))
+    all_intervals = by_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.lag("held").over(by_load)
     opens = before.isNull() | ~F.col("held").eqNullSafe(before)
+    # counted from the oldest, so that all of it needs one sort
+    newest_rank = F.count(F.lit(1)).over(all_intervals) - F.row_number().over(by_load) + 1
     return (versions.withColumn("_opens", opens).where("_opens")
             .select("sale_id", "held.status", "held.amount", F.col("loaded_at").alias("valid_from"),
                     F.lead("loaded_at").over(by_load).alias("valid_to"),
-                    F.row_number().over(newest_first).alias("newest_rank")))
+                    newest_rank.cast("int").alias("newest_rank")))
+
+
+def _of_sales(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The versions of the given sales, or all of them if there are too many ids to send to every executor."""
+    if ids.count() > IDS_BROADCAST_MAX_ROWS:
+        return versions
+    return versions.join(bounded_broadcast(ids.distinct(), IDS_BROADCAST_MAX_ROWS), "sale_id", "left_semi")
 
 
 def apply_versions(spark: SparkSession, history_dir: str, arrived: DataFrame) -> bool:
@@ -45,22 +54,30 @@ def apply_versions(spark: SparkSession, history_dir: str, arrived: DataFrame) ->
     paths = {name: f"{history_dir}/{name}" for name in ("versions", "intervals", "progress")}
     versions = read_if_written(spark, paths["versions"], _VERSIONS)
     finished = read_if_written(spark, paths["progress"], "round int").agg(F.max("round")).first()[0] or 0
-    written = [read_if_written(spark, paths[name], schema).agg(F.max("round")).first()[0] or 0
+    # a round that failed half way left rows behind; the folders of finished ones aren't read
+    written = [read_if_written(spark, paths[name], schema).where(F.col("round") > finished).agg(F.max("round")).first()[0] or 0
                for name, schema in (("versions", _VERSIONS), ("intervals", _INTERVALS))]
     number = max(finished, *written) + 1
 
-    arrived = stored(arrived.groupBy("sale_id", "loaded_at").agg(F.max(F.struct("status", "amount")).alias("held")), "arrived_versions")
-    ids = bounded_broadcast(arrived.select("sale_id").distinct(), IDS_BROADCAST_MAX_ROWS)
-    known = (versions.join(ids, "sale_id", "left_semi").groupBy("sale_id", "loaded_at").agg(F.max("held").alias("known")))
-    (arrived.join(known, ["sale_id", "loaded_at"], "left").where(F.col("known").isNull() | (F.col("held") > F.col("known")))
-     .select("sale_id", "loaded_at", "held", F.lit(number).alias("round"))
+    arrived = arrived.groupBy("sale_id", "loaded_at").agg(F.max(F.struct("status", "amount")).alias("held"))
+    if number > 1:
+        arrived = stored(arrived, "arrived_versions")
+        known = (_of_sales(versions, arrived.select("sale_id")).groupBy("sale_id", "loaded_at").agg(F.max("held").alias("known")))
+        arrived = (arrived.join(known, ["sale_id", "loaded_at"], "left")
+                   .where(F.col("known").isNull() | (F.col("held") > F.col("known"))))
+    (arrived.select("sale_id", "loaded_at", "held", F.lit(number).alias("round"))
      .write.mode("append").partitionBy("round").parquet(paths["versions"]))
 
     versions = read_if_written(spark, paths["versions"], _VERSIONS)
-    touched = stored(versions.where(F.col("round") > finished).select("sale_id").distinct(), "touched_sales")
-    if touched.isEmpty():
+    new = versions.where(F.col("round") > finished)
+    if new.isEmpty():
         return False
-    of_touched = (versions.join(bounded_broadcast(touched, IDS_BROADCAST_MAX_ROWS), "sale_id", "left_semi")
+    if finished:
+        versions = _of_sales(versions, new.select("sale_id"))
+    # one shuffle and one sort serve the choice of the touched sales and their intervals
+    all_versions = Window.partitionBy("sale_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_touched = (versions.repartition("sale_id").withColumn("_newest", F.max("round").over(all_versions))
+                  .where(F.col("_newest") > finished)
                   .groupBy("sale_id", "loaded_at").agg(F.max("held").alias("held")))
     (version_intervals(of_touched).withColumn("round", F.lit(number))
      .write.mode("append").partitionBy("round").parquet(paths["intervals"]))

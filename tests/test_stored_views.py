@@ -154,6 +154,32 @@ def test_a_late_version_splits_its_interval(spark, scratch):
     assert got == [(1, "livree", 9, None), (2, "annulee", 4, 9), (3, "livree", 1, 4)]
 
 
+@pytest.mark.parametrize("most_ids", [None, 1])
+def test_histories_are_the_same_however_many_sales_a_round_touches(spark, scratch, monkeypatch, most_ids):
+    if most_ids:
+        monkeypatch.setattr(history, "IDS_BROADCAST_MAX_ROWS", most_ids)
+    rounds = [[sale("a", None, 5, 3), sale("b", None, None, 3, None), sale("c", None, 1, 1), sale("c", None, 1, 2)],
+              # an earlier load, an exact repeat, a greater amount at a known load, a lower one
+              [sale("a", None, 5, 1), sale("b", None, None, 3, None), sale("c", None, 4, 2), sale("c", None, 0, 1)],
+              [sale("a", None, 6, 2), sale("d", None, 1, 1), sale("d", None, 1, 1)]]
+    for rows in rounds:
+        assert history.apply_versions(spark, scratch, spark.createDataFrame(rows, SALES_DDL))
+    assert not history.apply_versions(spark, scratch, spark.createDataFrame(rounds[1], SALES_DDL))
+    got = {(row.sale_id, row.newest_rank, row.amount, row.valid_from.day, row.valid_to and row.valid_to.day)
+           for row in history.read_history(spark, scratch).collect()}
+    assert got == {("a", 3, 5, 1, 2), ("a", 2, 6, 2, 3), ("a", 1, 5, 3, None), ("b", 1, None, 3, None),
+                   ("c", 2, 1, 1, 2), ("c", 1, 4, 2, None), ("d", 1, 1, 1, None)}
+    # sales that the last round didn't touch keep their intervals
+    rounds_of_sales = {(row.sale_id, row.round) for row in spark.read.parquet(f"{scratch}/intervals").collect()}
+    assert rounds_of_sales == {("a", 1), ("b", 1), ("c", 1), ("a", 2), ("c", 2), ("a", 3), ("d", 3)}
+
+
+def test_intervals_need_one_sort(spark, capsys):
+    versions = spark.createDataFrame([], history._VERSIONS)
+    history.version_intervals(versions).explain()
+    assert capsys.readouterr().out.count("- Sort ") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_estimated_buyers_are_within_the_stated_error(spark, folder):
     data_dir = os.path.join(data_root(), folder)
